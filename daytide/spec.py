@@ -101,6 +101,13 @@ def load_active_specs(specs: DataFrame, names: list[str] | None = None) -> list[
         return [_to_spec(r) for r in df.orderBy("dataset").collect()]
 
 
+def all_specs(specs: DataFrame) -> list[DatasetSpec]:
+    """Collect every spec row, active or not, in name order."""
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore")
+        return [_to_spec(r) for r in parse_specs(specs).orderBy("table_name").collect()]
+
+
 def spec_check(specs: DataFrame) -> DataFrame:
     """Validate spec rows: activity, retention that never expires snapshots,
     and names that clash when compared case-insensitively."""
