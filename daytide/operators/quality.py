@@ -107,15 +107,16 @@ def latest_request_state(df: DataFrame) -> DataFrame:
     )
 
 
-def stale_days(stored: DataFrame, source: DataFrame, key: str = DEFAULT_DAY_KEY) -> DataFrame:
+def stale_days(stored_counts: DataFrame, source: DataFrame, key: str = DEFAULT_DAY_KEY) -> DataFrame:
     """Stored days whose row count differs from the source's for that day.
 
-    Both sides are reduced to one row per day before the join.
+    ``stored_counts`` has one row per stored day (``key, stored_rows``),
+    empty stored days included; the source is reduced to one row per day
+    before the join, so the join is tiny whatever the table size.
     """
-    s = stored.groupBy(key).agg(F.count(F.lit(1)).alias("stored_rows"))
     src = source.groupBy(key).agg(F.count(F.lit(1)).alias("source_rows"))
     return (
-        s.join(src, key, "left")
+        stored_counts.join(src, key, "left")
         .select(key, "stored_rows", F.coalesce("source_rows", F.lit(0)).alias("source_rows"))
         .where(F.col("stored_rows") != F.col("source_rows"))
     )

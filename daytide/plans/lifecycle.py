@@ -140,6 +140,7 @@ def daily_load(
     days: list[int] | None = None,
     n_days: int = DEFAULT_DAYS_PER_RUN,
     with_views: bool = True,
+    publish_views: bool = True,
 ) -> DataFrame:
     """Load the missing days of each dataset, publish, then expire.
 
@@ -155,19 +156,21 @@ def daily_load(
     anchor = max(requested)
     report = []
     for ds in datasets:
-        stored = store.stored_day_keys(ds.name, SNAPSHOT)
-        pending = [d for d in requested if d not in stored]
-        for d in requested:
-            if d in stored:
-                report.append((ds.name, d, "skipped", None))
-        if pending:
-            counts = load_days(store, ds, pending, bkey)
-            if with_views:
-                define_slice_views(store, ds, pending, bkey)
-            report += [(ds.name, d, "loaded" if n else "empty", n) for d, n in counts.items()]
-        publish(store, ds)
-        dropped = expire(store, ds, anchor, bkey)
-        report += [(ds.name, d, "expired", None) for d in dropped["snapshot"]]
+        with store.batch():
+            stored = store.stored_day_keys(ds.name, SNAPSHOT)
+            pending = [d for d in requested if d not in stored]
+            for d in requested:
+                if d in stored:
+                    report.append((ds.name, d, "skipped", None))
+            if pending:
+                counts = load_days(store, ds, pending, bkey)
+                if with_views:
+                    define_slice_views(store, ds, pending, bkey)
+                report += [(ds.name, d, "loaded" if n else "empty", n) for d, n in counts.items()]
+            if publish_views:
+                publish(store, ds)
+            dropped = expire(store, ds, anchor, bkey)
+            report += [(ds.name, d, "expired", None) for d in dropped["snapshot"]]
     return store.spark.createDataFrame(report, "dataset string, tbl_dt int, action string, n_rows bigint")
 
 
@@ -195,7 +198,9 @@ def replay(
     previous run's state (catch-up after an outage, or a dry replay)."""
     d = first_run
     while d <= last_run:
-        daily_load(store, datasets, dt.datetime.combine(d, at), with_views=with_views)
+        daily_load(
+            store, datasets, dt.datetime.combine(d, at), with_views=with_views, publish_views=d == last_run
+        )
         d += dt.timedelta(days=1)
 
 

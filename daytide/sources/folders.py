@@ -32,7 +32,7 @@ def _split(table: str) -> tuple[str | None, str]:
 
 def table_exists(spark: SparkSession, table: str) -> bool:
     db, name = _split(table)
-    return spark.catalog.tableExists(name, db)
+    return spark.catalog.tableExists(f"`{db}`.`{name}`" if db else f"`{name}`")
 
 
 def _partition_columns(spark: SparkSession, table: str) -> list[str]:

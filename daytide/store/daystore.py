@@ -19,10 +19,11 @@ published view never points at a day that is half gone.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import time
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -68,6 +69,8 @@ class DayStore:
         self.location = location
         self.key = key
         self.run_id = uuid.uuid4().hex[:12]
+        self._state: dict[tuple[str, str], dict[int, str]] | None = None
+        self._deferred: list[tuple] | None = None
         self._ensure_run_log()
 
     @classmethod
@@ -85,7 +88,7 @@ class DayStore:
         return self.name(f"{dataset}_{tier}")
 
     def exists(self, obj: str) -> bool:
-        return self.spark.catalog.tableExists(safe_name(obj), self.database)
+        return self.spark.catalog.tableExists(f"`{self.database}`.`{safe_name(obj)}`")
 
     def has_table(self, dataset: str, tier: str = SNAPSHOT) -> bool:
         return self.exists(f"{dataset}_{tier}")
@@ -124,7 +127,11 @@ class DayStore:
             )
 
     def log(self, entries: Iterable[dict]) -> None:
-        """Append entries (one per dataset, tier and day touched)."""
+        """Append entries (one per dataset, tier and day touched).
+
+        Inside :meth:`batch` entries are collected and written together when
+        the block ends.
+        """
         rows = []
         for e in entries:
             rows.append(
@@ -140,8 +147,60 @@ class DayStore:
                     time.time_ns(),
                 )
             )
-        if rows:
-            self.spark.createDataFrame(rows, RUN_LOG_SCHEMA).write.insertInto(self.name("run_log"))
+        if not rows:
+            return
+        self._apply_state(rows)
+        if self._deferred is not None:
+            self._deferred.extend(rows)
+        else:
+            self._write_log(rows)
+
+    def _write_log(self, rows: list[tuple]) -> None:
+        self.spark.createDataFrame(rows, RUN_LOG_SCHEMA).write.insertInto(self.name("run_log"))
+
+    @contextlib.contextmanager
+    def batch(self) -> Iterator[None]:
+        """Collect log entries of a block and write them in one append.
+
+        The data operations inside the block happen first; a crash before the
+        append only makes the next run redo idempotent work.
+        """
+        if self._deferred is not None:
+            yield
+            return
+        self._deferred = []
+        try:
+            yield
+        finally:
+            rows, self._deferred = self._deferred, None
+            if rows:
+                self._write_log(rows)
+
+    def _apply_state(self, rows: list[tuple]) -> None:
+        if self._state is None:
+            return
+        for r in rows:
+            if r[3] is not None:
+                self._state.setdefault((r[1], r[2]), {})[r[3]] = r[4]
+
+    def _load_state(self) -> dict[tuple[str, str], dict[int, str]]:
+        """Latest action per (dataset, tier, day), read once from the log and
+        then kept current by :meth:`log`."""
+        if self._state is None:
+            w = Window.partitionBy("dataset", "tier", "tbl_dt").orderBy(F.col("seq").desc())
+            last = (
+                self.run_log()
+                .where(F.col("tbl_dt").isNotNull())
+                .withColumn("_rn", F.row_number().over(w))
+                .where("_rn = 1")
+                .select("dataset", "tier", "tbl_dt", "action")
+                .collect()
+            )
+            state: dict[tuple[str, str], dict[int, str]] = {}
+            for r in last:
+                state.setdefault((r["dataset"], r["tier"]), {})[r["tbl_dt"]] = r["action"]
+            self._state = state
+        return self._state
 
     def run_log(self) -> DataFrame:
         return self.spark.table(self.name("run_log"))
@@ -161,7 +220,9 @@ class DayStore:
         )
 
     def stored_day_keys(self, dataset: str, tier: str = SNAPSHOT) -> set[int]:
-        return {r["tbl_dt"] for r in self.stored_days(dataset, tier).select("tbl_dt").collect()}
+        """Stored days of a dataset's tier (from the run log's latest entries)."""
+        days = self._load_state().get((dataset, tier), {})
+        return {d for d, action in days.items() if action in STORED_ACTIONS}
 
     # ------------------------------------------------------------ writes
 

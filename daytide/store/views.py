@@ -26,7 +26,7 @@ def publish_view(spark: SparkSession, view: str, select_sql: str, replace: bool
     if not replace:
         parts = view.replace("`", "").split(".")
         db = parts[-2] if len(parts) > 1 else None
-        if spark.catalog.tableExists(parts[-1], db):
+        if spark.catalog.tableExists(".".join(f"`{p}`" for p in parts)):
             return False
         spark.sql(f"CREATE VIEW IF NOT EXISTS {quote(view)} AS {select_sql}")
         return True
@@ -125,3 +125,57 @@ def slice_view(
         f"SELECT {_cols(columns)} FROM {quote(source_table)} WHERE `{key}` = {int(day)}{lim}",
         replace=False,
     )
+
+
+def discover_shards(spark: SparkSession, database: str, dataset: str) -> dict[int, str]:
+    """Legacy day shards ``<dataset>_<yyyyMMdd>`` of a database, by day.
+
+    Names compare case-insensitively; the suffix must be a valid calendar
+    day.  Every shard is returned: there is no cap on their number.
+    """
+    from daytide.functions.dates import parse_day, day_key
+
+    prefix = f"{dataset.lower()}_"
+    found: dict[int, str] = {}
+    for t in spark.catalog.listTables(database):
+        name = t.name.lower()
+        if t.tableType == "VIEW" or not name.startswith(prefix):
+            continue
+        suffix = name[len(prefix):]
+        if len(suffix) != 8 or not suffix.isdigit():
+            continue
+        try:
+            d = day_key(parse_day(suffix))
+        except ValueError:
+            continue
+        found.setdefault(d, f"{database}.{t.name}")
+    return dict(sorted(found.items()))
+
+
+def shard_schema_drift(spark: SparkSession, shards: dict[int, str]) -> DataFrame:
+    """Compare every shard's columns with the newest shard's.
+
+    One row per (shard, column) that differs: ``missing`` (in the newest
+    shard only), ``extra`` (not in the newest) or ``type`` (same name, other
+    type).  No rows means the shards can be unioned safely.  Reads only
+    catalog metadata, never table data.
+    """
+    if not shards:
+        raise ValueError("no shards to check")
+    schemas = {d: {f.name: f.dataType.simpleString() for f in spark.table(t).schema} for d, t in shards.items()}
+    ref_day = max(schemas)
+    ref = schemas[ref_day]
+    rows = []
+    for d, cols in schemas.items():
+        for c, typ in ref.items():
+            if c not in cols:
+                rows.append((shards[d], d, c, "missing", typ, None))
+            elif cols[c] != typ:
+                rows.append((shards[d], d, c, "type", typ, cols[c]))
+        for c, typ in cols.items():
+            if c not in ref:
+                rows.append((shards[d], d, c, "extra", None, typ))
+    return spark.createDataFrame(
+        rows,
+        "shard string, tbl_dt int, column_name string, drift string, expected_type string, found_type string",
+    )

@@ -84,7 +84,7 @@ def ingest_dedup(
         if not days:
             return
         db, name = table.replace("`", "").split(".")
-        if s.catalog.tableExists(name, db):
+        if s.catalog.tableExists(f"`{db}`.`{name}`"):
             stored = s.table(table).where(F.col(key).isin(days)).select(*record_key)
             fresh = fresh.join(stored, record_key, "left_anti")
             fresh.select(*cols).write.mode("append").insertInto(table)
