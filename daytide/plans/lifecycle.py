@@ -155,8 +155,8 @@ def daily_load(
     requested = sorted(days or last_days(bday, n_days), reverse=True)
     anchor = max(requested)
     report = []
-    for ds in datasets:
-        with store.batch():
+    with store.batch():
+        for ds in datasets:
             stored = store.stored_day_keys(ds.name, SNAPSHOT)
             pending = [d for d in requested if d not in stored]
             for d in requested:

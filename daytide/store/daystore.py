@@ -40,6 +40,10 @@ VIEW = "view"
 STORED_ACTIONS = ("load", "empty", "rebuild", "merge", "materialize")
 EXPIRE_ACTION = "expire"
 
+# Up to this many days per write, row counts are observed during the write;
+# beyond it they are read back from the written partitions.
+OBSERVED_DAYS_MAX = 16
+
 RUN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType()),
@@ -253,15 +257,28 @@ class DayStore:
         table = self.table_name(dataset, tier)
         self._create_like(table, df, [self.key])
         cols = self.spark.table(table).columns
-        obs = Observation(f"write_{uuid.uuid4().hex[:8]}")
         k = F.col(self.key)
-        observed = df.observe(
-            obs,
-            *[F.sum(F.when(k == F.lit(d), F.lit(1)).otherwise(F.lit(0))).alias(f"d{d}") for d in days],
-        )
+        out = df
+        obs = None
+        if len(days) <= OBSERVED_DAYS_MAX:
+            obs = Observation(f"write_{uuid.uuid4().hex[:8]}")
+            out = df.observe(
+                obs,
+                *[F.sum(F.when(k == F.lit(d), F.lit(1)).otherwise(F.lit(0))).alias(f"d{d}") for d in days],
+            )
         with dynamic_overwrite(self.spark):
-            observed.select(*[F.col(f"`{c}`") for c in cols]).write.mode("overwrite").insertInto(table)
-        counts = {d: int(obs.get.get(f"d{d}") or 0) for d in days}
+            out.select(*[F.col(f"`{c}`") for c in cols]).write.mode("overwrite").insertInto(table)
+        if obs is not None:
+            counts = {d: int(obs.get.get(f"d{d}") or 0) for d in days}
+        else:
+            # Many days in one write: count the written partitions instead of
+            # carrying one counter per day through the write.  Only the
+            # partition column is read.
+            written = (
+                self.spark.table(table).where(k.isin(days)).groupBy(self.key).agg(F.count(F.lit(1)).alias("n"))
+            )
+            found = {r[0]: r[1] for r in written.collect()}
+            counts = {d: int(found.get(d, 0)) for d in days}
         for d, n in counts.items():
             if n == 0:
                 self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({self.key}={d})")
