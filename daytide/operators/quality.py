@@ -88,7 +88,10 @@ def latest_request_state(df: DataFrame) -> DataFrame:
     sortable struct; it combines map-side, so a request retried many times
     sends one partial row per task instead of all its retries to one task.
     """
-    t = parse_transaction_time("transaction_date_time")
+    parsed = df.select(
+        "request_id", "msisdn", "status", "tbl_dt", parse_transaction_time("transaction_date_time").alias("txn_time")
+    )
+    t = F.col("txn_time")
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     micros = F.timestamp_diff("MICROSECOND", epoch, t)
     order = F.struct(
@@ -99,9 +102,9 @@ def latest_request_state(df: DataFrame) -> DataFrame:
         F.col("status").alias("status"),
         F.col("msisdn").alias("msisdn"),
     )
-    value = F.struct("msisdn", "status", t.alias("txn_time"), "tbl_dt")
+    value = F.struct("msisdn", "status", "txn_time", "tbl_dt")
     return (
-        df.groupBy("request_id")
+        parsed.groupBy("request_id")
         .agg(F.min_by(value, order).alias("w"))
         .select("request_id", "w.msisdn", "w.status", "w.txn_time", "w.tbl_dt")
     )

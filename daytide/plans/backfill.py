@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytide.functions.dates import day_range
-from daytide.functions.names import materialization_name
+from daytide.functions.names import MATERIALIZATION_PREFIX, materialization_name
 from daytide.operators.slicing import project, slice_days
 from daytide.store.daystore import MATERIALIZED, DayStore
 
@@ -131,11 +131,24 @@ def materialize_decisions(
     pairs = spark.createDataFrame(
         [(ds.lower(), int(d)) for ds in datasets for d in days], "dataset string, tbl_dt int"
     ).withColumn("view", F.concat_ws("_", "dataset", F.col("tbl_dt").cast("string")))
-    pairs = pairs.withColumn(
-        "copy", F.concat(F.lit(materialization_name("", 0)[:4]), F.col("view"))
+    pairs = pairs.withColumn("copy", F.concat(F.lit(MATERIALIZATION_PREFIX), F.col("view")))
+    # Only the names of the requested pairs matter; filtering the listings to
+    # them first bounds both sides by the number of pairs, so they can be
+    # broadcast whatever the size of the listings they come from.
+    view_names = [f"{ds.lower()}_{int(d)}" for ds in datasets for d in days]
+    copy_names = [materialization_name(ds.lower(), int(d)) for ds in datasets for d in days]
+    v = (
+        views.where(F.col("name").isin(view_names))
+        .select(F.col("name").alias("view"))
+        .distinct()
+        .withColumn("has_view", F.lit(True))
+    )
+    e = (
+        existing.where(F.col("name").isin(copy_names))
+        .select(F.col("name").alias("copy"))
+        .distinct()
+        .withColumn("has_copy", F.lit(True))
     )
-    v = views.select(F.col("name").alias("view")).distinct().withColumn("has_view", F.lit(True))
-    e = existing.select(F.col("name").alias("copy")).distinct().withColumn("has_copy", F.lit(True))
     out = pairs.join(F.broadcast(v), "view", "left").join(F.broadcast(e), "copy", "left")
     cols_ok = F.col("dataset").isin([c.lower() for c in with_columns]) if with_columns else F.lit(False)
     outcome = (

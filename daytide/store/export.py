@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytide.functions.dates import date_to_key, day_key, midnight
@@ -49,10 +49,6 @@ def export_by_day(
     out = window.select(midnight(F.col(ts)).alias(bucket), "*").withColumn(
         EXPORT_PARTITION, date_to_key(F.to_date(F.col(ts)))
     )
-    obs = Observation(f"export_{uuid.uuid4().hex[:8]}")
-    out = out.observe(
-        obs, *[F.count_if(F.col(EXPORT_PARTITION) == day_key(d)).alias(f"d{day_key(d)}") for d in days]
-    )
     (
         out.write.format("parquet")
         .mode("overwrite" if overwrite else "append")
@@ -60,7 +56,16 @@ def export_by_day(
         .partitionBy(EXPORT_PARTITION)
         .save(out_path)
     )
-    counts = obs.get
+    # Rows per day from the written output: only the partition column is
+    # read, so this costs file metadata, not a second pass over the data.
+    written = (
+        spark.read.parquet(out_path)
+        .where(F.col(EXPORT_PARTITION).isin([day_key(d) for d in days]))
+        .groupBy(EXPORT_PARTITION)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .collect()
+    )
+    counts = {f"d{r[0]}": r[1] for r in written}
     return _summary(spark, days, counts, bucket)
 
 

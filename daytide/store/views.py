@@ -89,9 +89,10 @@ def hot_cold_view(store: DayStore, dataset: str, source_table: str, view: str |
     overlap.
     """
     key = store.key
-    lo = store.read(dataset).agg(F.min(key)).first()[0]
-    if lo is None:
+    stored = store.stored_day_keys(dataset)
+    if not stored:
         raise ValueError(f"{dataset}: nothing stored")
+    lo = min(stored)
     hot = store.table_name(dataset)
     cols = store.read(dataset).columns
     sel = _cols(cols)
