@@ -69,20 +69,23 @@ def register_csv_folder(
     sep: str = ",",
     header: bool = False,
     multi_line: bool = False,
+    schema: T.StructType | None = None,
     **options: str,
 ) -> str:
     """Expose a folder of delimited text files as an external table.
 
     All columns are strings.  With a header, names are taken from the first
     line and trimmed; without one, Spark's generated names ``_c0, _c1, …``
-    are kept.  Lines starting with ``#`` are comments.
+    are kept.  Lines starting with ``#`` are comments.  A known ``schema``
+    skips reading the files for names (and allows a folder still empty).
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
     opts = {**CSV_DEFAULTS, **options, "sep": sep, "header": str(header).lower(), "multiLine": str(multi_line).lower()}
-    probe = spark.read.options(**opts).option("inferSchema", "false").csv(path)
-    names = [c.strip() for c in probe.columns] if header else probe.columns
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    if schema is None:
+        probe = spark.read.options(**opts).option("inferSchema", "false").csv(path)
+        names = [c.strip() for c in probe.columns] if header else probe.columns
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
     spark.catalog.createTable(table.replace("`", ""), path=path, source="csv", schema=schema, **opts)
     return table
 
