@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from daytide.functions.dates import business_day, day_key, key_date, key_to_date, last_days
 from daytide.operators.slicing import limit_per_day, project, slice_days
-from daytide.spec import DatasetSpec, display_columns
-from daytide.store.daystore import SNAPSHOT, VIEW, DayStore
+from daytide.spec import DatasetSpec, Layout, display_columns, manifest_layout
+from daytide.store.daystore import MATERIALIZED, SNAPSHOT, VIEW, DayStore
+from daytide.store.materialize import apply_layout
 from daytide.store.views import presentation_view, semantic_view, slice_view
 
 # Days each run looks back, the business date included.
@@ -28,11 +29,18 @@ DEFAULT_DAYS_PER_RUN = 3
 
 @dataclasses.dataclass
 class Dataset:
-    """A dataset as a run sees it: its spec, source table and columns."""
+    """A dataset as a run sees it: its spec, source table and columns.
+
+    ``columns`` is the slice and snapshot projection (None: every column);
+    ``materialized_columns`` and ``layout`` describe its materialized copy,
+    which keeps the manifest's columns even when the snapshot keeps all.
+    """
 
     spec: DatasetSpec
     source_table: str
-    columns: list[str] | None  # None: every column
+    columns: list[str] | None
+    materialized_columns: list[str] | None = None
+    layout: Layout = Layout()
 
     @property
     def name(self) -> str:
@@ -54,8 +62,14 @@ def resolve(
     for s in specs:
         if s.dataset not in sources:
             continue
-        cols = None if s.all_columns else display_columns(manifest, s.dataset)
-        out.append(Dataset(s, sources[s.dataset], cols))
+        try:
+            shown = display_columns(manifest, s.dataset)
+        except ValueError:
+            if not s.all_columns:
+                raise
+            shown = None
+        cols = None if s.all_columns else shown
+        out.append(Dataset(s, sources[s.dataset], cols, shown, manifest_layout(manifest, s.dataset)))
     return out
 
 
@@ -117,11 +131,28 @@ def expire(store: DayStore, ds: Dataset, anchor: int, business_key: int | None =
     view_drop = expired(spec.ref_keep_days, spec.days_back_lookup, retention_ages(anchor, view_days))
     for d in view_drop:
         store.spark.sql(f"DROP VIEW IF EXISTS {store.name(f'{ds.name}_{d}')}")
+    mat_days = sorted(store.stored_day_keys(ds.name, MATERIALIZED))
+    mat_drop = expired(spec.ref_keep_days, spec.days_back_lookup, retention_ages(anchor, mat_days))
+    store.drop_days(ds.name, mat_drop, MATERIALIZED, business_key)
     store.drop_days(ds.name, view_drop, VIEW, business_key)
     store.drop_days(ds.name, snap_drop, SNAPSHOT, business_key)
     return {"snapshot": snap_drop, "view": view_drop}
 
 
+def materialize_days(store: DayStore, ds: Dataset, days: list[int], business_key: int | None = None) -> dict[int, int]:
+    """Materialize stored days in the manifest's columns and layout.
+
+    Reads the already stored (projected) days, not the source, and writes
+    them sorted by the layout's local sort inside each day partition.
+    """
+    if not days:
+        return {}
+    stored = store.read(ds.name).where(F.col(store.key).isin(days))
+    rows = project(stored, ds.materialized_columns)
+    layout = Layout((store.key,), ds.layout.local_sort, ds.layout.distribute_by)
+    return store.write_days(ds.name, apply_layout(rows, layout), days, MATERIALIZED, "materialize", business_key)
+
+
 def define_slice_views(store: DayStore, ds: Dataset, days: list[int], business_key: int | None) -> None:
     """Name each loaded day's slice in the view tier (created only if absent)."""
     made = []
@@ -141,6 +172,7 @@ def daily_load(
     n_days: int = DEFAULT_DAYS_PER_RUN,
     with_views: bool = True,
     publish_views: bool = True,
+    with_materializations: bool = False,
 ) -> DataFrame:
     """Load the missing days of each dataset, publish, then expire.
 
@@ -166,6 +198,8 @@ def daily_load(
                 counts = load_days(store, ds, pending, bkey)
                 if with_views:
                     define_slice_views(store, ds, pending, bkey)
+                if with_materializations and ds.spec.elt_type == "elt":
+                    materialize_days(store, ds, [d for d, n in counts.items() if n], bkey)
                 report += [(ds.name, d, "loaded" if n else "empty", n) for d, n in counts.items()]
             if publish_views:
                 publish(store, ds)
@@ -248,3 +282,25 @@ def retention_plan(
         .where(keep.isNotNull() & (F.col("age") >= keep) & lookback_ok)
         .select("dataset", "tier", "tbl_dt", F.col("age").cast("int"))
     )
+
+
+def run_daily(
+    store: DayStore,
+    datasets: list[Dataset],
+    now: dt.datetime,
+    with_materializations: bool = True,
+) -> DataFrame:
+    """One scheduled run: monthly materialized datasets rotate their monthly
+    version, every other dataset gets the daily load."""
+    from daytide.plans.rotation import rotate_monthly
+
+    daily = [d for d in datasets if not (d.spec.elt_type == "reflection" and d.spec.ref_period_type == "monthly")]
+    monthly = [d for d in datasets if d not in daily]
+    rows = []
+    for ds in monthly:
+        done = rotate_monthly(store, ds.name, ds.source_table, ds.materialized_columns, now, layout=ds.layout)
+        rows.append((ds.name, None, "rotated" if done["created"] else "kept", None))
+    out = store.spark.createDataFrame(rows, "dataset string, tbl_dt int, action string, n_rows bigint")
+    if daily:
+        out = out.unionByName(daily_load(store, daily, now, with_materializations=with_materializations))
+    return out

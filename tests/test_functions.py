@@ -181,3 +181,14 @@ def test_midnight_never_shifts(spark):
         assert df.select(midnight(F.col("ts"))).first()[0] == dt.datetime(2026, 1, 10)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_expand_days_and_calendar(spark):
+    from daytide.operators.inventory import calendar, expand_days
+
+    df = spark.createDataFrame([(dt.date(2025, 12, 1),)], "base date")
+    got = [(r.age, r.day_key) for r in expand_days(df, "base", 3).collect()]
+    assert got == [(0, 20251201), (1, 20251130), (2, 20251129)]
+    assert [r.day_key for r in calendar(spark, "20260130", "2026-02-02").collect()] == [20260130, 20260131, 20260201]
+    assert calendar(spark, "20260201", "20260201").count() == 0
+    assert calendar(spark, "20260202", "20260201").count() == 0

@@ -168,3 +168,20 @@ def test_empty_manifest_selection_is_an_error(spark):
 def test_strict_day_parsing_fails(spark, sf):
     with pytest.raises(Exception):
         reports.day_key_normalization(spark, sf, strict=True).collect()
+
+
+def test_scheduled_run_rotates_monthly_and_loads_daily(spark):
+    store = DayStore.create(spark, "t_sched")
+    daily = _dataset(store, spark, _rows(), spec=DatasetSpec("events", ref_keep_days=1, s3_keep_days=10, days_back_lookup=17))
+    daily.materialized_columns = ["id", "tbl_dt"]
+    monthly = _dataset(
+        store, spark, _rows(), name="src_m",
+        spec=DatasetSpec("monthly_events", elt_type="reflection", ref_period_type="monthly"),
+    )
+    out = lifecycle.run_daily(store, [daily, monthly], dt.datetime(2025, 12, 4, 9))
+    actions = {(r.dataset, r.action) for r in out.collect()}
+    assert ("monthly_events", "rotated") in actions and ("events", "loaded") in actions
+    assert spark.table(store.name("rfl_monthly_events_20251203")).count() == 6
+    # materialized copies keep the manifest columns; ages >= 1 expire at once
+    assert store.stored_day_keys("events", "materialized") == {20251203}
+    assert store.read("events", "materialized").columns == ["id", "tbl_dt"]
