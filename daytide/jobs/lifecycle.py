@@ -409,3 +409,57 @@ FROM (VALUES ('continue', 1, 'ok', 0), ('continue', 2, 'failed', NULL),
              ('stop', 1, 'ok', 0), ('stop', 2, 'failed', NULL), ('stop', 3, 'not_run', NULL))
      v(mode, statement_no, outcome, n_result_rows)
 """
+
+
+def stored_day_audit(
+    spark: SparkSession,
+    folder: str,
+    runs: tuple[dt.datetime, ...] = (dt.datetime(2025, 12, 12, 9), dt.datetime(2025, 12, 16, 9)),
+) -> DataFrame:
+    """After the daily loads, check every stored day three ways: the row
+    count logged when it was written, the rows its partition holds now, and
+    the rows its source holds now.  ``ok`` when all agree, ``store_changed``
+    when the partition no longer matches its log entry, ``source_changed``
+    when the source has moved on (a candidate for a forced rebuild)."""
+    store, sources = _store(spark, folder, "audit", CDR_TABLES)
+    datasets = _datasets(spark, folder, store, sources)
+    for now in runs:
+        lifecycle.daily_load(store, datasets, now)
+    parts = []
+    for ds in datasets:
+        logged = store.stored_days(ds.name).select("dataset", "tbl_dt", F.col("n_rows").alias("logged_rows"))
+        held = store.partition_counts(ds.name).withColumnRenamed("n_rows", "stored_rows")
+        src = (
+            spark.table(ds.source_table)
+            .groupBy("tbl_dt")
+            .agg(F.count(F.lit(1)).alias("source_rows"))
+        )
+        joined = logged.join(held, ["dataset", "tbl_dt"]).join(src, "tbl_dt", "left")
+        parts.append(
+            joined.select(
+                "dataset",
+                "tbl_dt",
+                "logged_rows",
+                "stored_rows",
+                F.coalesce("source_rows", F.lit(0)).alias("source_rows"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    status = (
+        F.when(F.col("logged_rows") != F.col("stored_rows"), "store_changed")
+        .when(F.col("stored_rows") != F.col("source_rows"), "source_changed")
+        .otherwise("ok")
+    )
+    return out.withColumn("status", status)
+
+
+STORED_DAY_AUDIT_SQL = (
+    "SELECT dataset, CAST(tbl_dt AS INTEGER) AS tbl_dt, n_rows AS logged_rows, n_rows AS stored_rows, "
+    "n_rows AS source_rows, 'ok' AS status FROM ("
+    + _day_counts_sql("charging_cdr", [20251209, 20251210, 20251211, 20251213, 20251214, 20251215])
+    + " UNION ALL "
+    + _day_counts_sql("switch_cdr", [20251209, 20251210, 20251213, 20251214, 20251215])
+    + ")"
+)

@@ -530,3 +530,35 @@ SELECT CASE WHEN tpep_pickup_datetime IS NULL THEN 'null_pickup'
             ELSE 'exported' END AS reason, COUNT(*) AS n_rows
 FROM taxi_trips GROUP BY 1
 """
+
+
+SUBSCRIBER_KEYED_TABLES = ("charging_cdr", "switch_cdr", "provisioning_cdr")
+
+
+def cdr_key_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Busiest subscriber's share of each subscriber-keyed call-record table."""
+    return quality.key_skew_report(_tables(spark, folder, SUBSCRIBER_KEYED_TABLES))
+
+
+CDR_KEY_SKEW_SQL = "\nUNION ALL\n".join(
+    f"""SELECT * FROM (
+  WITH k AS (SELECT msisdn_key, COUNT(*) AS c FROM {t} GROUP BY msisdn_key),
+  top AS (SELECT msisdn_key, c FROM k WHERE msisdn_key IS NOT NULL ORDER BY c DESC, msisdn_key ASC LIMIT 1)
+  SELECT '{t}' AS dataset, CAST((SELECT SUM(c) FROM k) AS BIGINT) AS n_rows,
+         (SELECT COUNT(*) FROM k WHERE msisdn_key IS NOT NULL) AS n_keys,
+         top.msisdn_key AS top_key, top.c AS top_rows, top.c / (SELECT SUM(c) FROM k) AS top_share
+  FROM top)"""
+    for t in SUBSCRIBER_KEYED_TABLES
+)
+
+
+def charging_service_type_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw service-type spellings per normalized type in charging records."""
+    return quality.service_type_variants(read_table(spark, folder, "charging_cdr"))
+
+
+CHARGING_SERVICE_TYPE_VARIANTS_SQL = """
+SELECT upper(trim(servicetype)) AS service_norm, COUNT(*) AS n_rows, COUNT(DISTINCT servicetype) AS n_spellings,
+       COUNT(DISTINCT servicetypeenrich) AS n_enrich_types
+FROM charging_cdr GROUP BY 1
+"""

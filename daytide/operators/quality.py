@@ -123,3 +123,47 @@ def stale_days(stored_counts: DataFrame, source: DataFrame, key: str = DEFAULT_D
         .select(key, "stored_rows", F.coalesce("source_rows", F.lit(0)).alias("source_rows"))
         .where(F.col("stored_rows") != F.col("source_rows"))
     )
+
+
+def key_skew_report(tables: dict[str, DataFrame], key: str = "msisdn_key") -> DataFrame:
+    """Per table: rows, distinct non-null keys, and the busiest key's share.
+
+    A planning aid for joins and aggregations on ``key``: a share near one
+    third means one task would receive a third of the rows without salting
+    or adaptive skew handling.  Counts per key are pre-aggregated map-side
+    and the busiest key is picked with ``max_by``, so the hot key itself
+    never lands whole in one task.
+    """
+    from functools import reduce
+
+    parts = []
+    for name, df in tables.items():
+        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("c"))
+        known = F.col(key).isNotNull()
+        summary = per_key.agg(
+            F.sum("c").alias("n_rows"),
+            F.count_if(known).alias("n_keys"),
+            F.max(F.when(known, F.struct(F.col("c"), (-F.col(key)).alias("neg")))).alias("t"),
+        )
+        parts.append(
+            summary.select(
+                F.lit(name).alias("dataset"),
+                F.col("n_rows").cast("bigint").alias("n_rows"),
+                F.col("n_keys").cast("bigint").alias("n_keys"),
+                (-F.col("t.neg")).alias("top_key"),
+                F.col("t.c").alias("top_rows"),
+                (F.col("t.c") / F.col("n_rows")).alias("top_share"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def service_type_variants(df: DataFrame) -> DataFrame:
+    """Raw service-type spellings behind each normalized (trimmed,
+    upper-cased) value, with row counts and the enriched types they map to."""
+    norm = F.upper(F.trim(F.col("servicetype")))
+    return df.groupBy(norm.alias("service_norm")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("servicetype").alias("n_spellings"),
+        F.count_distinct("servicetypeenrich").alias("n_enrich_types"),
+    )

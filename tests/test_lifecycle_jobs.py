@@ -21,6 +21,7 @@ PAIRS = [
     (j.materialize_only_backfill, j.MATERIALIZE_ONLY_BACKFILL_SQL),
     (j.trips_daily_export, j.TRIPS_DAILY_EXPORT_SQL),
     (j.switch_statement_batch, j.SWITCH_STATEMENT_BATCH_SQL),
+    (j.stored_day_audit, j.STORED_DAY_AUDIT_SQL),
 ]
 
 

@@ -34,6 +34,8 @@ PAIRS = [
     (r.charging_top_subscribers, r.CHARGING_TOP_SUBSCRIBERS_SQL),
     (r.provisioning_latest_state, r.PROVISIONING_LATEST_STATE_SQL),
     (r.trip_export_accounting, r.TRIP_EXPORT_ACCOUNTING_SQL),
+    (r.cdr_key_skew, r.CDR_KEY_SKEW_SQL),
+    (r.charging_service_type_variants, r.CHARGING_SERVICE_TYPE_VARIANTS_SQL),
 ]
 
 
