@@ -20,7 +20,6 @@ published view never points at a day that is half gone.
 from __future__ import annotations
 
 import contextlib
-import datetime as dt
 import time
 import uuid
 from collections.abc import Iterable, Iterator
@@ -332,7 +331,3 @@ class DayStore:
         return stored.join(counts, "tbl_dt", "left").select(
             "dataset", "tbl_dt", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")
         )
-
-
-def now_key(now: dt.datetime) -> int:
-    return now.year * 10000 + now.month * 100 + now.day

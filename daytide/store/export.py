@@ -9,7 +9,6 @@ day to one task); each task writes its own file per day instead.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,11 +87,3 @@ def export_leftovers(df: DataFrame, ts: str, start: dt.datetime, end: dt.datetim
         .otherwise("exported")
     )
     return df.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("n_rows"))
-
-
-def read_export(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path)
-
-
-def new_export_path(base: str) -> str:
-    return f"{base.rstrip('/')}/export_{uuid.uuid4().hex[:8]}"

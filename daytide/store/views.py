@@ -11,7 +11,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daytide.store.daystore import DayStore, quote
 
@@ -25,7 +24,6 @@ def publish_view(spark: SparkSession, view: str, select_sql: str, replace: bool
     existing view is left alone.  Returns whether the view was (re)defined."""
     if not replace:
         parts = view.replace("`", "").split(".")
-        db = parts[-2] if len(parts) > 1 else None
         if spark.catalog.tableExists(".".join(f"`{p}`" for p in parts)):
             return False
         spark.sql(f"CREATE VIEW IF NOT EXISTS {quote(view)} AS {select_sql}")
@@ -134,7 +132,7 @@ def discover_shards(spark: SparkSession, database: str, dataset: str) -> dict[in
     Names compare case-insensitively; the suffix must be a valid calendar
     day.  Every shard is returned: there is no cap on their number.
     """
-    from daytide.functions.dates import parse_day, day_key
+    from daytide.functions.dates import day_key, parse_day
 
     prefix = f"{dataset.lower()}_"
     found: dict[int, str] = {}

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daytide.sources.folders import CSV_DEFAULTS
-from daytide.store.daystore import quote
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -155,7 +154,3 @@ def read_ingested(spark: SparkSession, target: str, schema: T.StructType | None
     if schema is not None:
         r = r.schema(schema)
     return r.parquet(target)
-
-
-def table_name(database: str, name: str) -> str:
-    return quote(f"{database}.{name}")
