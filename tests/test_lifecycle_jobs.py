@@ -26,5 +26,7 @@ PAIRS = [
 
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
-def test_lifecycle_job_matches_sql(spark, sf, job, sql):
-    assert_matches_sql(job(spark, sf), sf, sql)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_lifecycle_job_matches_sql(spark, data_root, job, sql, scale):
+    folder = f"{data_root}/{scale}"
+    assert_matches_sql(job(spark, folder), folder, sql)
