@@ -9,6 +9,7 @@ per dataset, however many days a run covers.
 
 from __future__ import annotations
 
+import concurrent.futures
 import dataclasses
 import datetime as dt
 import warnings
@@ -26,6 +27,21 @@ from daytide.store.views import presentation_view, semantic_view, slice_view
 # Days each run looks back, the business date included.
 DEFAULT_DAYS_PER_RUN = 3
 
+# Datasets of one run are processed side by side, each in its own driver
+# thread submitting its own Spark jobs; they touch disjoint tables.
+MAX_PARALLEL_DATASETS = 8
+
+
+def parallel_map(fn, items: list) -> list:
+    """``fn`` over ``items`` in driver threads, results in input order; the
+    first failure is raised after all started work has finished."""
+    if len(items) <= 1:
+        return [fn(i) for i in items]
+    with concurrent.futures.ThreadPoolExecutor(max_workers=min(len(items), MAX_PARALLEL_DATASETS)) as pool:
+        futures = [pool.submit(fn, i) for i in items]
+        concurrent.futures.wait(futures)
+        return [f.result() for f in futures]
+
 
 @dataclasses.dataclass
 class Dataset:
@@ -186,25 +202,29 @@ def daily_load(
     bkey = day_key(bday)
     requested = sorted(days or last_days(bday, n_days), reverse=True)
     anchor = max(requested)
+    def run_one(ds: Dataset) -> list[tuple]:
+        rows = []
+        stored = store.stored_day_keys(ds.name, SNAPSHOT)
+        pending = [d for d in requested if d not in stored]
+        rows += [(ds.name, d, "skipped", None) for d in requested if d in stored]
+        if pending:
+            counts = load_days(store, ds, pending, bkey)
+            if with_views:
+                define_slice_views(store, ds, pending, bkey)
+            if with_materializations and ds.spec.elt_type == "elt":
+                materialize_days(store, ds, [d for d, n in counts.items() if n], bkey)
+            rows += [(ds.name, d, "loaded" if n else "empty", n) for d, n in counts.items()]
+        if publish_views:
+            publish(store, ds)
+        dropped = expire(store, ds, anchor, bkey)
+        rows += [(ds.name, d, "expired", None) for d in dropped["snapshot"]]
+        return rows
+
     report = []
     with store.batch():
-        for ds in datasets:
-            stored = store.stored_day_keys(ds.name, SNAPSHOT)
-            pending = [d for d in requested if d not in stored]
-            for d in requested:
-                if d in stored:
-                    report.append((ds.name, d, "skipped", None))
-            if pending:
-                counts = load_days(store, ds, pending, bkey)
-                if with_views:
-                    define_slice_views(store, ds, pending, bkey)
-                if with_materializations and ds.spec.elt_type == "elt":
-                    materialize_days(store, ds, [d for d, n in counts.items() if n], bkey)
-                report += [(ds.name, d, "loaded" if n else "empty", n) for d, n in counts.items()]
-            if publish_views:
-                publish(store, ds)
-            dropped = expire(store, ds, anchor, bkey)
-            report += [(ds.name, d, "expired", None) for d in dropped["snapshot"]]
+        store.stored_day_keys("", SNAPSHOT)  # read the log once before the datasets run side by side
+        for rows in parallel_map(run_one, datasets):
+            report += rows
     return store.spark.createDataFrame(report, "dataset string, tbl_dt int, action string, n_rows bigint")
 
 

@@ -20,6 +20,7 @@ published view never points at a day that is half gone.
 from __future__ import annotations
 
 import contextlib
+import threading
 import time
 import uuid
 from collections.abc import Iterable, Iterator
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daytide.session import dynamic_overwrite, new_database, safe_name
+from daytide.session import new_database, safe_name
 from daytide.spec import DEFAULT_DAY_KEY
 
 SNAPSHOT = "snapshot"
@@ -74,6 +75,7 @@ class DayStore:
         self.run_id = uuid.uuid4().hex[:12]
         self._state: dict[tuple[str, str], dict[int, str]] | None = None
         self._deferred: list[tuple] | None = None
+        self._lock = threading.RLock()
         self._ensure_run_log()
 
     @classmethod
@@ -152,10 +154,12 @@ class DayStore:
             )
         if not rows:
             return
-        self._apply_state(rows)
-        if self._deferred is not None:
-            self._deferred.extend(rows)
-        else:
+        with self._lock:
+            self._apply_state(rows)
+            deferred = self._deferred is not None
+            if deferred:
+                self._deferred.extend(rows)
+        if not deferred:
             self._write_log(rows)
 
     def _write_log(self, rows: list[tuple]) -> None:
@@ -189,6 +193,10 @@ class DayStore:
     def _load_state(self) -> dict[tuple[str, str], dict[int, str]]:
         """Latest action per (dataset, tier, day), read once from the log and
         then kept current by :meth:`log`."""
+        with self._lock:
+            return self._read_state()
+
+    def _read_state(self) -> dict[tuple[str, str], dict[int, str]]:
         if self._state is None:
             w = Window.partitionBy("dataset", "tier", "tbl_dt").orderBy(F.col("seq").desc())
             last = (
@@ -230,9 +238,23 @@ class DayStore:
     # ------------------------------------------------------------ writes
 
     def _create_like(self, table: str, df: DataFrame, partition_by: list[str]) -> None:
+        """Create an empty table with ``df``'s schema if absent.
+
+        The table carries ``partitionOverwriteMode=dynamic`` as its own
+        option, so an overwrite replaces only the partitions present in the
+        written data, whatever the session's setting, and no session-wide
+        setting has to be changed (concurrent writers stay safe).
+        """
         obj = table.split(".")[-1].strip("`")
         if not self.exists(obj):
-            df.limit(0).write.format("parquet").partitionBy(*partition_by).mode("ignore").saveAsTable(table)
+            (
+                df.limit(0)
+                .write.format("parquet")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(*partition_by)
+                .mode("ignore")
+                .saveAsTable(table)
+            )
 
     def write_days(
         self,
@@ -265,8 +287,7 @@ class DayStore:
                 obs,
                 *[F.sum(F.when(k == F.lit(d), F.lit(1)).otherwise(F.lit(0))).alias(f"d{d}") for d in days],
             )
-        with dynamic_overwrite(self.spark):
-            out.select(*[F.col(f"`{c}`") for c in cols]).write.mode("overwrite").insertInto(table)
+        out.select(*[F.col(f"`{c}`") for c in cols]).write.mode("overwrite").insertInto(table)
         if obs is not None:
             counts = {d: int(obs.get.get(f"d{d}") or 0) for d in days}
         else:
