@@ -200,7 +200,7 @@ def daily_load(
     """
     bday = business_day(now)
     bkey = day_key(bday)
-    requested = sorted(days or last_days(bday, n_days), reverse=True)
+    requested = sorted({day_key(d) for d in days} if days else last_days(bday, n_days), reverse=True)
     anchor = max(requested)
     def run_one(ds: Dataset) -> list[tuple]:
         rows = []

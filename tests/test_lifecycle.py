@@ -185,3 +185,30 @@ def test_scheduled_run_rotates_monthly_and_loads_daily(spark):
     # materialized copies keep the manifest columns; ages >= 1 expire at once
     assert store.stored_day_keys("events", "materialized") == {20251203}
     assert store.read("events", "materialized").columns == ["id", "tbl_dt"]
+
+
+def test_many_legacy_shards_all_visible(spark):
+    from daytide.session import new_database
+    from daytide.store.views import discover_shards
+
+    db, location = new_database(spark, "t_shards")
+    days = [int((dt.date(2025, 1, 1) + dt.timedelta(days=i)).strftime("%Y%m%d")) for i in range(120)]
+    rows = spark.createDataFrame([(i, d) for i, d in enumerate(days)], "id int, tbl_dt int")
+    path = f"{location}/_data"
+    rows.withColumn("_day", rows.tbl_dt).write.partitionBy("_day").parquet(path)
+    for d in days:
+        spark.catalog.createTable(f"{db}.events_{d}", path=f"{path}/_day={d}", source="parquet", schema=rows.schema)
+    # names that must not be taken for shards
+    spark.catalog.createTable(f"{db}.events_backup", path=f"{path}/_day={days[0]}", source="parquet", schema=rows.schema)
+    spark.catalog.createTable(f"{db}.events_20250230", path=f"{path}/_day={days[0]}", source="parquet", schema=rows.schema)
+    shards = discover_shards(spark, db, "events")
+    assert sorted(shards) == days
+    view = shard_union_view(spark, f"{db}.events_all", list(shards.values()))
+    assert spark.table(view).count() == 120
+
+
+def test_daily_load_accepts_dashed_days(spark):
+    store = DayStore.create(spark, "t_dashed")
+    ds = _dataset(store, spark, _rows())
+    out = lifecycle.daily_load(store, [ds], dt.datetime(2025, 12, 6, 9), days=["2025-12-01", "20251202"]).collect()
+    assert sorted((r.tbl_dt, r.action) for r in out) == [(20251201, "loaded"), (20251202, "loaded")]
