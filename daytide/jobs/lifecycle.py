@@ -462,3 +462,35 @@ STORED_DAY_AUDIT_SQL = (
     + _day_counts_sql("switch_cdr", [20251209, 20251210, 20251213, 20251214, 20251215])
     + ")"
 )
+
+
+def next_load_plan(
+    spark: SparkSession,
+    folder: str,
+    first_run: dt.datetime = dt.datetime(2025, 12, 12, 9),
+    planned_run: dt.datetime = dt.datetime(2025, 12, 16, 9),
+) -> DataFrame:
+    """Run the daily load once, then show what the next run would load, skip
+    and expire, without running it (a dry run for operators)."""
+    store, sources = _store(spark, folder, "plan", CDR_TABLES)
+    datasets = _datasets(spark, folder, store, sources)
+    lifecycle.daily_load(store, datasets, first_run)
+    return lifecycle.daily_plan(store, datasets, planned_run)
+
+
+# After a first run at 2025-12-12 09:00 both active datasets hold snapshots
+# of the 9th to 11th; that run already expired the older slice views
+# (charging keeps 2 days of views, switch 1), leaving charging views of the
+# 10th and 11th and the switch view of the 11th.  A run at 2025-12-16 09:00
+# requests the 13th to 15th; anchored on the 15th, those views expire, and
+# of the switch snapshots (keep 4, look-back 5) only the 11th (age 4).
+NEXT_LOAD_PLAN_SQL = """
+SELECT dataset, tier, CAST(tbl_dt AS INTEGER) AS tbl_dt, action, CAST(age AS INTEGER) AS age FROM (VALUES
+  ('charging_cdr', 'snapshot', 20251213, 'load', NULL), ('charging_cdr', 'snapshot', 20251214, 'load', NULL),
+  ('charging_cdr', 'snapshot', 20251215, 'load', NULL), ('switch_cdr', 'snapshot', 20251213, 'load', NULL),
+  ('switch_cdr', 'snapshot', 20251214, 'load', NULL), ('switch_cdr', 'snapshot', 20251215, 'load', NULL),
+  ('charging_cdr', 'view', 20251210, 'expire', 5),
+  ('charging_cdr', 'view', 20251211, 'expire', 4), ('switch_cdr', 'view', 20251211, 'expire', 4),
+  ('switch_cdr', 'snapshot', 20251211, 'expire', 4)
+) v(dataset, tier, tbl_dt, action, age)
+"""

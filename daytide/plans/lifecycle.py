@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytide.functions.dates import business_day, day_key, key_date, key_to_date, last_days
+from daytide.operators import inventory
 from daytide.operators.slicing import limit_per_day, project, slice_days
 from daytide.spec import DatasetSpec, Layout, display_columns, manifest_layout
 from daytide.store.daystore import MATERIALIZED, SNAPSHOT, VIEW, DayStore
@@ -228,6 +229,36 @@ def daily_load(
     return store.spark.createDataFrame(report, "dataset string, tbl_dt int, action string, n_rows bigint")
 
 
+def daily_plan(store: DayStore, datasets: list[Dataset], now: dt.datetime, n_days: int = DEFAULT_DAYS_PER_RUN) -> DataFrame:
+    """What :func:`daily_load` would do at ``now``, without doing it.
+
+    ``dataset, tier, tbl_dt, action, age``: ``load`` for requested days not
+    stored, ``skip`` for stored ones, ``expire`` for stored days the
+    retention rule drops (anchored on the newest requested day; days loaded
+    by the same run are not yet counted).  Computed from the run log as
+    DataFrames; nothing is written.
+    """
+    spark = store.spark
+    bday = business_day(now)
+    requested = last_days(bday, n_days)
+    specs = spark.createDataFrame(
+        [(d.name, d.spec.ref_keep_days, d.spec.s3_keep_days, d.spec.days_back_lookup) for d in datasets],
+        "dataset string, ref_keep_days int, s3_keep_days int, days_back_lookup int",
+    )
+    stored = store.stored_days(tier=SNAPSHOT).select("dataset", "tbl_dt").join(specs.select("dataset"), "dataset", "left_semi")
+    pairs = inventory.requested_pairs(specs.select("dataset"), requested)
+    to_load = inventory.pending_loads(pairs, stored).withColumn("action", F.lit("load"))
+    to_skip = pairs.join(stored, ["dataset", "tbl_dt"], "left_semi").withColumn("action", F.lit("skip"))
+    stored_tiers = stored.withColumn("tier", F.lit("snapshot")).unionByName(
+        store.stored_days(tier=VIEW).select("dataset", "tbl_dt").withColumn("tier", F.lit("view"))
+    )
+    to_expire = retention_plan(stored_tiers, specs, max(requested)).withColumn("action", F.lit("expire"))
+    requested_rows = to_load.unionByName(to_skip).select(
+        "dataset", F.lit("snapshot").alias("tier"), "tbl_dt", "action", F.lit(None).cast("int").alias("age")
+    )
+    return requested_rows.unionByName(to_expire.select("dataset", "tier", "tbl_dt", "action", "age"))
+
+
 def force_rebuild(store: DayStore, ds: Dataset, days: list[int], business_key: int | None = None) -> dict[int, int]:
     """Replace the given days from the current source; other days stay.
 

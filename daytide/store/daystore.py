@@ -84,6 +84,12 @@ class DayStore:
         database, location = new_database(spark, label)
         return cls(spark, database, location, key)
 
+    @classmethod
+    def open(cls, spark: SparkSession, database: str, key: str = DEFAULT_DAY_KEY) -> DayStore:
+        """Open an existing store (a database created by :meth:`create`)."""
+        location = spark.catalog.getDatabase(database).locationUri
+        return cls(spark, database, location, key)
+
     # ------------------------------------------------------------ names
 
     def name(self, obj: str) -> str:
@@ -216,6 +222,19 @@ class DayStore:
     def run_log(self) -> DataFrame:
         return self.spark.table(self.name("run_log"))
 
+    def compact_run_log(self, files: int = 1) -> None:
+        """Rewrite the run log into ``files`` files.
+
+        Every run appends a small file; compacting keeps listing the log
+        cheap after years of runs.  The rows are checkpointed into the shared
+        folder first, because a table cannot be overwritten while the same
+        job reads it.
+        """
+        from daytide.session import cut_lineage
+
+        rows = cut_lineage(self.run_log().coalesce(files))
+        rows.write.mode("overwrite").insertInto(self.name("run_log"))
+
     def stored_days(self, dataset: str | None = None, tier: str = SNAPSHOT) -> DataFrame:
         """Days currently stored: ``dataset, tbl_dt, n_rows, loaded_on``.
 

@@ -212,3 +212,26 @@ def test_daily_load_accepts_dashed_days(spark):
     ds = _dataset(store, spark, _rows())
     out = lifecycle.daily_load(store, [ds], dt.datetime(2025, 12, 6, 9), days=["2025-12-01", "20251202"]).collect()
     assert sorted((r.tbl_dt, r.action) for r in out) == [(20251201, "loaded"), (20251202, "loaded")]
+
+
+def test_plan_matches_what_the_load_then_does(spark):
+    store = DayStore.create(spark, "t_plan")
+    ds = _dataset(store, spark, _rows(), spec=DatasetSpec("events", s3_keep_days=2, days_back_lookup=5))
+    lifecycle.load_days(store, ds, [20251201, 20251202])
+    plan = {(r.tbl_dt, r.action) for r in lifecycle.daily_plan(store, [ds], dt.datetime(2025, 12, 4, 9)).collect()}
+    assert plan == {(20251203, "load"), (20251202, "skip"), (20251201, "skip"), (20251201, "expire")}
+    done = lifecycle.daily_load(store, [ds], dt.datetime(2025, 12, 4, 9), with_views=False).collect()
+    assert {(r.tbl_dt, r.action) for r in done} == {(20251203, "loaded"), (20251202, "skipped"), (20251201, "skipped"), (20251201, "expired")}
+
+
+def test_reopened_store_sees_stored_days_and_compacts_log(spark):
+    store = DayStore.create(spark, "t_reopen")
+    ds = _dataset(store, spark, _rows())
+    lifecycle.load_days(store, ds, [20251201])
+    lifecycle.load_days(store, ds, [20251202])
+    again = DayStore.open(spark, store.database)
+    assert again.stored_day_keys("events") == {20251201, 20251202}
+    before = again.run_log().count()
+    again.compact_run_log()
+    assert again.run_log().count() == before
+    assert len(again.run_log().inputFiles()) == 1

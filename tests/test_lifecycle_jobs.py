@@ -22,6 +22,7 @@ PAIRS = [
     (j.trips_daily_export, j.TRIPS_DAILY_EXPORT_SQL),
     (j.switch_statement_batch, j.SWITCH_STATEMENT_BATCH_SQL),
     (j.stored_day_audit, j.STORED_DAY_AUDIT_SQL),
+    (j.next_load_plan, j.NEXT_LOAD_PLAN_SQL),
 ]
 
 
