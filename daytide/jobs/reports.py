@@ -561,3 +561,30 @@ SELECT upper(trim(servicetype)) AS service_norm, COUNT(*) AS n_rows, COUNT(DISTI
        COUNT(DISTINCT servicetypeenrich) AS n_enrich_types
 FROM charging_cdr GROUP BY 1
 """
+
+
+def charging_party_number_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load day, how charging records write the other party's number."""
+    return quality.party_number_formats(read_table(spark, folder, "charging_cdr"), "otherpartymsisdn")
+
+
+CHARGING_PARTY_NUMBER_FORMATS_SQL = r"""
+WITH f AS (
+  SELECT tbl_dt, CASE
+    WHEN otherpartymsisdn IS NULL THEN 'null'
+    WHEN regexp_full_match(otherpartymsisdn, '[0-9]{7,}') THEN 'plain'
+    WHEN regexp_full_match(otherpartymsisdn, '\+[0-9]+') THEN 'plus'
+    WHEN regexp_full_match(otherpartymsisdn, '[0-9]{1,6}') THEN 'short_code'
+    WHEN trim(otherpartymsisdn) <> otherpartymsisdn
+         AND regexp_full_match(trim(otherpartymsisdn), '\+?[0-9]+') THEN 'padded'
+    ELSE 'other' END AS fmt
+  FROM charging_cdr)
+SELECT tbl_dt, COUNT(*) AS n_rows,
+       COUNT(*) FILTER (WHERE fmt = 'plain') AS n_plain,
+       COUNT(*) FILTER (WHERE fmt = 'plus') AS n_plus,
+       COUNT(*) FILTER (WHERE fmt = 'short_code') AS n_short_code,
+       COUNT(*) FILTER (WHERE fmt = 'padded') AS n_padded,
+       COUNT(*) FILTER (WHERE fmt = 'null') AS n_null,
+       COUNT(*) FILTER (WHERE fmt = 'other') AS n_other
+FROM f GROUP BY tbl_dt
+"""

@@ -167,3 +167,37 @@ def service_type_variants(df: DataFrame) -> DataFrame:
         F.count_distinct("servicetype").alias("n_spellings"),
         F.count_distinct("servicetypeenrich").alias("n_enrich_types"),
     )
+
+
+# Layouts of a counterpart number, tested in this order: a full number in
+# plain digits (seven or more), a number with a leading '+', a short code of
+# one to six digits, and either number form with blanks around it.
+PARTY_NUMBER_CLASSES = (
+    ("plain", r"^[0-9]{7,}$"),
+    ("plus", r"^\+[0-9]+$"),
+    ("short_code", r"^[0-9]{1,6}$"),
+)
+
+
+def party_number_formats(df: DataFrame, col: str, key: str = DEFAULT_DAY_KEY) -> DataFrame:
+    """Per day: how the counterpart numbers in ``col`` are written.
+
+    Every row lands in exactly one class (``n_plain``, ``n_plus``,
+    ``n_short_code``, ``n_padded``, ``n_null``, ``n_other``), which sizes the
+    normalization a presentation view has to do.  One grouped aggregate of
+    conditional counts: partial counts per task, one row per day after the
+    shuffle, whatever the day's size.
+    """
+    c = F.col(col)
+    label = F.when(c.isNull(), F.lit("null"))
+    for name, pattern in PARTY_NUMBER_CLASSES:
+        label = label.when(c.rlike(pattern), F.lit(name))
+    label = label.when(
+        (F.trim(c) != c) & F.trim(c).rlike(r"^\+?[0-9]+$"), F.lit("padded")
+    ).otherwise(F.lit("other"))
+    classes = [name for name, _ in PARTY_NUMBER_CLASSES] + ["padded", "null", "other"]
+    labelled = df.select(key, label.alias("fmt"))
+    return labelled.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        *[F.count_if(F.col("fmt") == name).alias(f"n_{name}") for name in classes],
+    )

@@ -192,3 +192,31 @@ def test_expand_days_and_calendar(spark):
     assert [r.day_key for r in calendar(spark, "20260130", "2026-02-02").collect()] == [20260130, 20260131, 20260201]
     assert calendar(spark, "20260201", "20260201").count() == 0
     assert calendar(spark, "20260202", "20260201").count() == 0
+
+
+def test_party_number_classes(spark):
+    from daytide.operators.quality import party_number_formats
+
+    # Made-up counterpart numbers, one or more of each layout.
+    rows = [
+        (1, "990000000123"),
+        (1, "+990000000123"),
+        (1, "  990000000123 "),
+        (1, " +990000000123"),
+        (1, "123"),
+        (1, "123456"),
+        (1, "1234567"),
+        (1, None),
+        (1, ""),
+        (1, "abc"),
+        (1, "+"),
+        (1, " 12 34 "),
+        (2, "\t990000000123"),
+    ]
+    df = spark.createDataFrame(rows, "tbl_dt int, n string")
+    got = {r["tbl_dt"]: r.asDict() for r in party_number_formats(df, "n").collect()}
+    assert got[1] == dict(
+        tbl_dt=1, n_rows=12, n_plain=2, n_plus=1, n_short_code=2, n_padded=2, n_null=1, n_other=4
+    )
+    # A tab is not a blank that trimming removes.
+    assert got[2]["n_other"] == 1 and got[2]["n_rows"] == 1

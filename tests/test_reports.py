@@ -36,6 +36,7 @@ PAIRS = [
     (r.trip_export_accounting, r.TRIP_EXPORT_ACCOUNTING_SQL),
     (r.cdr_key_skew, r.CDR_KEY_SKEW_SQL),
     (r.charging_service_type_variants, r.CHARGING_SERVICE_TYPE_VARIANTS_SQL),
+    (r.charging_party_number_formats, r.CHARGING_PARTY_NUMBER_FORMATS_SQL),
 ]
 
 
