@@ -22,7 +22,7 @@ from daytide.plans import backfill, lifecycle, rotation
 from daytide.plans.statements import CONTINUE, STOP, outcomes_frame, run_statements
 from daytide.session import new_run_dir, read_table
 from daytide.spec import DatasetSpec, all_specs, display_columns, load_active_specs, manifest_layout
-from daytide.store.daystore import DayStore, quote
+from daytide.store.daystore import MATERIALIZED, VIEW, DayStore, quote
 from daytide.store.export import export_by_day
 from daytide.store.materialize import materialize, read_accelerated
 from daytide.store.views import hot_cold_view, presentation_view, semantic_view, slice_view
@@ -494,3 +494,49 @@ SELECT dataset, tier, CAST(tbl_dt AS INTEGER) AS tbl_dt, action, CAST(age AS INT
   ('switch_cdr', 'snapshot', 20251211, 'expire', 4)
 ) v(dataset, tier, tbl_dt, action, age)
 """
+
+
+def view_tier_sweep(
+    spark: SparkSession,
+    folder: str,
+    runs: tuple[dt.datetime, ...] = (dt.datetime(2025, 12, 12, 9), dt.datetime(2025, 12, 16, 9)),
+) -> DataFrame:
+    """Run the daily load with slice views and materialized copies at each
+    time, letting each run's retention sweep expire the view tier by
+    ``ref_keep_days``; then report what the view tier still holds:
+    ``dataset, tier, tbl_dt, n_rows``.
+
+    ``view`` rows are counted through the slice view itself, so a day
+    reported there has a view in the catalog that still answers; the
+    ``materialized`` rows are the partition counts of the materialized copy.
+    """
+    store, sources = _store(spark, folder, "view_sweep", CDR_TABLES)
+    datasets = _datasets(spark, folder, store, sources)
+    for now in runs:
+        lifecycle.daily_load(store, datasets, now, with_materializations=True)
+    parts = []
+    for ds in datasets:
+        for d in sorted(store.stored_day_keys(ds.name, VIEW)):
+            view = spark.table(store.name(f"{ds.name}_{d}"))
+            parts.append(
+                view.agg(F.count(F.lit(1)).alias("n_rows")).select(
+                    F.lit(ds.name).alias("dataset"), F.lit("view").alias("tier"), F.lit(d).alias("tbl_dt"), "n_rows"
+                )
+            )
+        held = store.partition_counts(ds.name, MATERIALIZED)
+        parts.append(held.select("dataset", F.lit("materialized").alias("tier"), "tbl_dt", "n_rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("dataset", "tier", F.col("tbl_dt").cast("int").alias("tbl_dt"), "n_rows")
+
+
+# Charging keeps two days of views and copies, switch one; each run sweeps
+# with its newest requested day as anchor, so after the run of 2025-12-16
+# (requesting the 13th to 15th) charging holds the 14th and 15th and switch
+# the 15th, in both tiers.
+VIEW_TIER_SWEEP_SQL = " UNION ALL ".join(
+    f"SELECT dataset, '{tier}' AS tier, CAST(tbl_dt AS INTEGER) AS tbl_dt, n_rows FROM ({_day_counts_sql(t, days)})"
+    for tier in ("view", "materialized")
+    for t, days in (("charging_cdr", [20251214, 20251215]), ("switch_cdr", [20251215]))
+)

@@ -159,15 +159,33 @@ def expire(store: DayStore, ds: Dataset, anchor: int, business_key: int | None =
 def materialize_days(store: DayStore, ds: Dataset, days: list[int], business_key: int | None = None) -> dict[int, int]:
     """Materialize stored days in the manifest's columns and layout.
 
-    Reads the already stored (projected) days, not the source, and writes
-    them sorted by the layout's local sort inside each day partition.
+    Reads the already stored (projected) days and writes them distributed
+    and sorted as the layout asks inside each day partition.  When the
+    layout names columns the snapshot does not keep (a distribution key that
+    is not displayed, say), the rows come from one pruned scan of the source
+    for those days instead, laid out first and projected after; a capped
+    dataset cannot do that (its cap keeps arbitrary rows), so there the
+    missing layout columns are left out with a warning.
     """
     if not days:
         return {}
     stored = store.read(ds.name).where(F.col(store.key).isin(days))
-    rows = project(stored, ds.materialized_columns)
+    wanted = [*ds.layout.local_sort, *ds.layout.distribute_by]
+    missing = [c for c in wanted if c not in stored.columns]
     layout = Layout((store.key,), ds.layout.local_sort, ds.layout.distribute_by)
-    return store.write_days(ds.name, apply_layout(rows, layout), days, MATERIALIZED, "materialize", business_key)
+    if missing and not ds.spec.row_limit:
+        rows = slice_days(store.spark.table(ds.source_table), days, store.key)
+    else:
+        if missing:
+            warnings.warn(f"{ds.name}: layout columns {missing} are not stored; left out of the layout", stacklevel=2)
+            layout = Layout(
+                (store.key,),
+                tuple(c for c in ds.layout.local_sort if c not in missing),
+                tuple(c for c in ds.layout.distribute_by if c not in missing),
+            )
+        rows = stored
+    laid_out = project(apply_layout(rows, layout), ds.materialized_columns)
+    return store.write_days(ds.name, laid_out, days, MATERIALIZED, "materialize", business_key)
 
 
 def define_slice_views(store: DayStore, ds: Dataset, days: list[int], business_key: int | None) -> None:

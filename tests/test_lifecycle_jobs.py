@@ -23,6 +23,7 @@ PAIRS = [
     (j.switch_statement_batch, j.SWITCH_STATEMENT_BATCH_SQL),
     (j.stored_day_audit, j.STORED_DAY_AUDIT_SQL),
     (j.next_load_plan, j.NEXT_LOAD_PLAN_SQL),
+    (j.view_tier_sweep, j.VIEW_TIER_SWEEP_SQL),
 ]
 
 
