@@ -21,6 +21,7 @@ executor) and it resumes from the checkpoint without reprocessing a file.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,17 +79,23 @@ def ingest_dedup(
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
         s = batch.sparkSession
-        fresh = batch.dropDuplicates(record_key)
-        days = [r[0] for r in fresh.select(key).distinct().collect()]
-        if not days:
-            return
-        db, name = table.replace("`", "").split(".")
-        if s.catalog.tableExists(f"`{db}`.`{name}`"):
-            stored = s.table(table).where(F.col(key).isin(days)).select(*record_key)
-            fresh = fresh.join(stored, record_key, "left_anti")
-            fresh.select(*cols).write.mode("append").insertInto(table)
-        else:
-            fresh.select(*cols).write.format("parquet").partitionBy(key).saveAsTable(table)
+        # The batch is read twice (its days, then its rows); keep it so the
+        # landed files are scanned once.  A lost block is recomputed from them.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            fresh = batch.dropDuplicates(record_key)
+            days = [r[0] for r in fresh.select(key).distinct().collect()]
+            if not days:
+                return
+            db, name = table.replace("`", "").split(".")
+            if s.catalog.tableExists(f"`{db}`.`{name}`"):
+                stored = s.table(table).where(F.col(key).isin(days)).select(key, *record_key)
+                fresh = fresh.join(stored, [key, *record_key], "left_anti")
+                fresh.select(*cols).write.mode("append").insertInto(table)
+            else:
+                fresh.select(*cols).write.format("parquet").partitionBy(key).saveAsTable(table)
+        finally:
+            batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(write_batch), checkpoint)
 
