@@ -235,3 +235,28 @@ def test_reopened_store_sees_stored_days_and_compacts_log(spark):
     again.compact_run_log()
     assert again.run_log().count() == before
     assert len(again.run_log().inputFiles()) == 1
+
+
+def test_materialized_layout_on_columns_the_snapshot_drops(spark):
+    from daytide.spec import Layout
+
+    store = DayStore.create(spark, "t_layout")
+    ds = _dataset(store, spark, _rows())
+    ds.columns = ["id", "tbl_dt"]
+    ds.materialized_columns = ["id", "tbl_dt"]
+    ds.layout = Layout(("tbl_dt",), ("amount",), ("kind",))
+    lifecycle.load_days(store, ds, [20251201, 20251202, 20251203])
+    got = lifecycle.materialize_days(store, ds, [20251201, 20251202, 20251203])
+    assert got == {20251201: 2, 20251202: 2, 20251203: 2}
+    assert store.read("events", "materialized").columns == ["id", "tbl_dt"]
+
+    capped = _dataset(
+        store, spark, _rows(), name="src_c",
+        spec=DatasetSpec("capped", s3_keep_days=10, days_back_lookup=17, row_limit=1),
+    )
+    capped.columns = capped.materialized_columns = ["id", "tbl_dt"]
+    capped.layout = ds.layout
+    lifecycle.load_days(store, capped, [20251201, 20251203])
+    with pytest.warns(UserWarning, match="not stored"):
+        got = lifecycle.materialize_days(store, capped, [20251201, 20251203])
+    assert got == {20251201: 1, 20251203: 1}
