@@ -79,3 +79,9 @@ def test_export_writes_one_output_per_day_with_bucket_first(spark, sf):
     one = glob.glob(os.path.join(out, days[0], "*.parquet"))[0]
     assert pq.read_schema(one).names[0] == "pickup_day"
     assert spark.read.parquet(out).count() == sum(r.n_rows for r in summary)
+
+
+def test_day_profiles_combine_before_the_shuffle_and_read_two_columns(spark, sf):
+    p = plan(reports.charging_party_number_formats(spark, sf))
+    assert "ReadSchema: struct<otherpartymsisdn:string,tbl_dt:int>" in p
+    assert "partial_count" in p and "Exchange hashpartitioning(tbl_dt" in p
