@@ -281,10 +281,23 @@ def force_rebuild(store: DayStore, ds: Dataset, days: list[int], business_key: i
     """Replace the given days from the current source; other days stay.
 
     Dynamic partition overwrite rewrites exactly the forced days; a forced
-    day that comes back empty has its old partition dropped.  Views are
-    republished afterwards.
+    day that comes back empty has its old partition dropped.  Forced days
+    that also have a slice view or a materialized copy get those replaced
+    too: the view is redefined over the current source and the copy is
+    rebuilt from the new snapshot.  Views are republished afterwards.
     """
     counts = load_days(store, ds, days, business_key, action="rebuild")
+    with_view = sorted(set(counts) & store.stored_day_keys(ds.name, VIEW))
+    for d in with_view:
+        slice_view(
+            store.spark, store.name(f"{ds.name}_{d}"), ds.source_table, ds.columns, d, store.key,
+            ds.spec.row_limit, replace=True,
+        )
+    store.log(
+        {"dataset": ds.name, "tier": VIEW, "tbl_dt": d, "action": "rebuild", "business_key": business_key}
+        for d in with_view
+    )
+    materialize_days(store, ds, sorted(set(counts) & store.stored_day_keys(ds.name, MATERIALIZED)), business_key)
     publish(store, ds)
     return counts
 

@@ -112,17 +112,19 @@ def slice_view(
     day: int,
     key: str = "tbl_dt",
     limit: int = 0,
+    replace: bool = False,
 ) -> bool:
-    """Name a projected one-day slice; created only if absent.
+    """Name a projected one-day slice; created only if absent, unless
+    ``replace`` asks to redefine it (a forced rebuild of the day).
 
-    ``limit`` caps the slice (0 means no cap).  Returns whether it was created.
+    ``limit`` caps the slice (0 means no cap).  Returns whether it was defined.
     """
     lim = f" LIMIT {int(limit)}" if limit else ""
     return publish_view(
         spark,
         view,
         f"SELECT {_cols(columns)} FROM {quote(source_table)} WHERE `{key}` = {int(day)}{lim}",
-        replace=False,
+        replace=replace,
     )
 
 

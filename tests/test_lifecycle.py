@@ -260,3 +260,24 @@ def test_materialized_layout_on_columns_the_snapshot_drops(spark):
     with pytest.warns(UserWarning, match="not stored"):
         got = lifecycle.materialize_days(store, capped, [20251201, 20251203])
     assert got == {20251201: 1, 20251203: 1}
+
+
+def test_forced_day_replaces_its_view_and_materialized_copy(spark):
+    store = DayStore.create(spark, "t_force_tiers")
+    spec = DatasetSpec("events", ref_keep_days=5, s3_keep_days=10, days_back_lookup=17)
+    ds = _dataset(store, spark, _rows(), spec=spec)
+    ds.materialized_columns = ["id", "tbl_dt"]
+    lifecycle.daily_load(store, [ds], dt.datetime(2025, 12, 4, 9), with_materializations=True)
+    late = _dataset(store, spark, _rows() + [(6, "c", 6, 20251202), (7, "c", 7, 20251203)], name="src_late", spec=spec)
+    late.materialized_columns = ["id", "tbl_dt"]
+    lifecycle.force_rebuild(store, late, [20251202])
+
+    def mat_counts():
+        rows = store.read("events", "materialized").groupBy("tbl_dt").count().collect()
+        return {r["tbl_dt"]: r["count"] for r in rows}
+
+    # only the forced day changes, in every tier
+    assert _counts(store) == {20251201: 2, 20251202: 3, 20251203: 2}
+    assert mat_counts() == {20251201: 2, 20251202: 3, 20251203: 2}
+    assert spark.table(store.name("events_20251202")).count() == 3
+    assert spark.table(store.name("events_20251203")).count() == 2
