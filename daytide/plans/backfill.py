@@ -16,10 +16,12 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytide.functions.dates import day_range
+from daytide.functions.dates import day_key, day_range, parse_day
 from daytide.functions.names import MATERIALIZATION_PREFIX, materialization_name
 from daytide.operators.slicing import project, slice_days
 from daytide.store.daystore import MATERIALIZED, DayStore
+from daytide.store.materialize import materialize
+from daytide.store.views import range_view
 
 
 @dataclasses.dataclass(frozen=True)
@@ -46,22 +48,71 @@ def block_outcomes(blocks: list[Block]) -> tuple[dict[str, Counter], list[tuple[
     return picks, skipped
 
 
+def block_view_name(dataset: str, start: str, end: str | None) -> str:
+    """``<dataset>_<start>`` for one day, ``<dataset>_<start>_<end>`` for a range."""
+    lo = day_key(parse_day(start))
+    return f"{dataset}_{lo}" if end in (None, "") else f"{dataset}_{lo}_{day_key(parse_day(end))}"
+
+
+def block_views_and_copies(
+    store: DayStore,
+    sources: dict[str, str],
+    blocks: list[Block],
+    columns: dict[str, list[str] | None] | None = None,
+    limits: dict[str, int] | None = None,
+) -> DataFrame:
+    """Per valid block and dataset: name the block's slice as a view
+    (``<dataset>_<start>[_<end>]``) and store a copy of it
+    (``rfl_<view>``), each only if absent.
+
+    Returns ``block_no, dataset, view, view_created, copy, copy_rows`` with
+    ``copy_rows`` -1 when the copy already existed.  Each copy is one write
+    of a pruned scan of the source.
+    """
+    out = []
+    for i, b in enumerate(blocks, 1):
+        if not b.start or not b.tables:
+            continue
+        days = day_range(b.start, b.end)
+        for t in b.tables:
+            dataset = t.lower()
+            view = block_view_name(dataset, b.start, b.end)
+            created = range_view(
+                store.spark, store.name(view), sources[dataset], (columns or {}).get(dataset),
+                days[0], days[-1], store.key, (limits or {}).get(dataset, 0),
+            )
+            copy = f"{MATERIALIZATION_PREFIX}{view}"
+            n = materialize(store, copy, store.spark.table(store.name(view)), dataset=dataset, replace=False)
+            out.append((i, dataset, view, created, copy, n))
+    return store.spark.createDataFrame(
+        out, "block_no int, dataset string, view string, view_created boolean, copy string, copy_rows bigint"
+    )
+
+
 def backfill_append(
     store: DayStore,
     sources: dict[str, str],
     blocks: list[Block],
     columns: dict[str, list[str] | None] | None = None,
+    with_views: bool = False,
 ) -> DataFrame:
     """Append every block's days to each dataset's cumulative table.
 
     Creates an empty cumulative table with the slice's schema when absent,
-    then appends (never overwrites): rerunning appends again.  Returns the
-    run's outcomes: one row per block (``skipped`` with a reason) and per
-    dataset written.
+    then appends (never overwrites): rerunning appends again.  With
+    ``with_views`` each block's slice view and stored copy are made first
+    (see :func:`block_views_and_copies`).  Returns the run's outcomes: one
+    row per block (``skipped`` with a reason) and per dataset written.
     """
     spark = store.spark
     picks, skipped = block_outcomes(blocks)
     outcomes = [(i, None, "skipped", reason) for i, reason in skipped]
+    if with_views:
+        for r in block_views_and_copies(store, sources, blocks, columns).collect():
+            detail = f"{r['view']} ({'created' if r['view_created'] else 'kept'}), {r['copy']} " + (
+                "(kept)" if r["copy_rows"] < 0 else f"({r['copy_rows']} rows)"
+            )
+            outcomes.append((r["block_no"], r["dataset"], "viewed", detail))
     for dataset, days in sorted(picks.items()):
         src = spark.table(sources[dataset])
         cols = (columns or {}).get(dataset)

@@ -128,6 +128,28 @@ def slice_view(
     )
 
 
+def range_view(
+    spark: SparkSession,
+    view: str,
+    source_table: str,
+    columns: list[str] | None,
+    first: int,
+    last: int,
+    key: str = "tbl_dt",
+    limit: int = 0,
+) -> bool:
+    """Name a projected slice of the days ``first`` to ``last`` (both
+    included); created only if absent.  ``limit`` caps it (0: no cap)."""
+    lim = f" LIMIT {int(limit)}" if limit else ""
+    return publish_view(
+        spark,
+        view,
+        f"SELECT {_cols(columns)} FROM {quote(source_table)} "
+        f"WHERE `{key}` BETWEEN {int(first)} AND {int(last)}{lim}",
+        replace=False,
+    )
+
+
 def discover_shards(spark: SparkSession, database: str, dataset: str) -> dict[int, str]:
     """Legacy day shards ``<dataset>_<yyyyMMdd>`` of a database, by day.
 

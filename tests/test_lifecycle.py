@@ -281,3 +281,29 @@ def test_forced_day_replaces_its_view_and_materialized_copy(spark):
     assert mat_counts() == {20251201: 2, 20251202: 3, 20251203: 2}
     assert spark.table(store.name("events_20251202")).count() == 3
     assert spark.table(store.name("events_20251203")).count() == 2
+
+
+def test_backfill_blocks_name_views_and_copies_once(spark):
+    from daytide.plans.backfill import Block, backfill_append
+
+    store = DayStore.create(spark, "t_backfill_views")
+    ds = _dataset(store, spark, _rows())
+    blocks = [
+        Block("2025-12-02", None, ("EVENTS",)),
+        Block("20251201", "2025-12-03", ("events",)),
+        Block(None, None, ("events",)),
+    ]
+    first = backfill_append(store, {"events": ds.source_table}, blocks, with_views=True).collect()
+    viewed = sorted((r.block_no, r.detail) for r in first if r.outcome == "viewed")
+    assert viewed == [
+        (1, "events_20251202 (created), rfl_events_20251202 (2 rows)"),
+        (2, "events_20251201_20251203 (created), rfl_events_20251201_20251203 (6 rows)"),
+    ]
+    assert ("skipped" in {r.outcome for r in first})
+    assert spark.table(store.name("events_20251201_20251203")).count() == 6
+    assert spark.table(store.name("rfl_events_20251202")).count() == 2
+    again = backfill_append(store, {"events": ds.source_table}, blocks, with_views=True).collect()
+    assert all("(kept)" in r.detail for r in again if r.outcome == "viewed")
+    # the cumulative table got day 2 twice per run
+    counts = {r.tbl_dt: r["count"] for r in store.read("events", "cumulative").groupBy("tbl_dt").count().collect()}
+    assert counts == {20251201: 4, 20251202: 8, 20251203: 4}
