@@ -144,13 +144,14 @@ def expire(store: DayStore, ds: Dataset, anchor: int, business_key: int | None =
         warnings.warn(f"{ds.name}: snapshot keep is not below look-back; snapshots never expire", stacklevel=2)
     snap_days = sorted(store.stored_day_keys(ds.name, SNAPSHOT))
     snap_drop = expired(spec.s3_keep_days, spec.days_back_lookup, retention_ages(anchor, snap_days))
+    # The materialized copy goes before the view it was taken from.
+    mat_days = sorted(store.stored_day_keys(ds.name, MATERIALIZED))
+    mat_drop = expired(spec.ref_keep_days, spec.days_back_lookup, retention_ages(anchor, mat_days))
+    store.drop_days(ds.name, mat_drop, MATERIALIZED, business_key)
     view_days = sorted(store.stored_day_keys(ds.name, VIEW))
     view_drop = expired(spec.ref_keep_days, spec.days_back_lookup, retention_ages(anchor, view_days))
     for d in view_drop:
         store.spark.sql(f"DROP VIEW IF EXISTS {store.name(f'{ds.name}_{d}')}")
-    mat_days = sorted(store.stored_day_keys(ds.name, MATERIALIZED))
-    mat_drop = expired(spec.ref_keep_days, spec.days_back_lookup, retention_ages(anchor, mat_days))
-    store.drop_days(ds.name, mat_drop, MATERIALIZED, business_key)
     store.drop_days(ds.name, view_drop, VIEW, business_key)
     store.drop_days(ds.name, snap_drop, SNAPSHOT, business_key)
     return {"snapshot": snap_drop, "view": view_drop}
