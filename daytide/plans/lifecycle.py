@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from daytide.functions.dates import business_day, day_key, key_date, key_to_date, last_days
 from daytide.operators import inventory
 from daytide.operators.slicing import limit_per_day, project, slice_days
-from daytide.spec import DatasetSpec, Layout, display_columns, manifest_layout
+from daytide.spec import DatasetSpec, Layout, manifest_entry
 from daytide.store.daystore import MATERIALIZED, SNAPSHOT, VIEW, DayStore
 from daytide.store.materialize import apply_layout
 from daytide.store.views import presentation_view, semantic_view, slice_view
@@ -79,14 +79,11 @@ def resolve(
     for s in specs:
         if s.dataset not in sources:
             continue
-        try:
-            shown = display_columns(manifest, s.dataset)
-        except ValueError:
-            if not s.all_columns:
-                raise
-            shown = None
+        shown, layout = manifest_entry(manifest, s.dataset)
+        if shown is None and not s.all_columns:
+            raise ValueError(f"manifest of {s.dataset!r} selects no columns")
         cols = None if s.all_columns else shown
-        out.append(Dataset(s, sources[s.dataset], cols, shown, manifest_layout(manifest, s.dataset)))
+        out.append(Dataset(s, sources[s.dataset], cols, shown, layout))
     return out
 
 

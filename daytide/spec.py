@@ -142,24 +142,25 @@ def manifest_flags(manifest: DataFrame) -> DataFrame:
     )
 
 
-def _section(manifest: DataFrame, dataset: str, section: str) -> list:
+def _sections(manifest: DataFrame, dataset: str) -> dict[str, list]:
+    """A dataset's manifest rows by section, in ordinal order (one collect;
+    a manifest is configuration, a few rows per dataset)."""
     rows = (
-        manifest.where((F.lower("table_name") == dataset.lower()) & (F.col("section") == section))
-        .select("ordinal", "column_name", display_flag(F.col("display")).alias("flag"))
+        manifest.where(F.lower("table_name") == dataset.lower())
+        .select("section", "ordinal", "column_name", display_flag(F.col("display")).alias("flag"))
         .distinct()
-        .orderBy("ordinal", "column_name")
+        .orderBy("section", "ordinal", "column_name")
         .collect()
     )
-    return rows
+    out: dict[str, list] = {}
+    for r in rows:
+        out.setdefault(r["section"], []).append(r)
+    return out
 
 
-def display_columns(manifest: DataFrame, dataset: str) -> list[str]:
-    """Display-flagged columns of a dataset in manifest order.
-
-    An empty selection is an error: a projection must keep something.
-    """
+def _display(sections: dict[str, list], dataset: str) -> list[str]:
     cols: list[str] = []
-    for r in _section(manifest, dataset, "columns"):
+    for r in sections.get("columns", []):
         if r["flag"] and r["column_name"] not in cols:
             cols.append(r["column_name"])
     if not cols:
@@ -167,12 +168,10 @@ def display_columns(manifest: DataFrame, dataset: str) -> list[str]:
     return cols
 
 
-def manifest_layout(manifest: DataFrame, dataset: str) -> Layout:
-    """Partitioning, local sort and distribution columns from the manifest."""
-
+def _layout(sections: dict[str, list]) -> Layout:
     def names(section: str) -> tuple[str, ...]:
         out: list[str] = []
-        for r in _section(manifest, dataset, section):
+        for r in sections.get(section, []):
             if r["column_name"] not in out:
                 out.append(r["column_name"])
         return tuple(out)
@@ -180,6 +179,30 @@ def manifest_layout(manifest: DataFrame, dataset: str) -> Layout:
     return Layout(names("partition_by"), names("local_sort"), names("distribute_by"))
 
 
+def display_columns(manifest: DataFrame, dataset: str) -> list[str]:
+    """Display-flagged columns of a dataset in manifest order.
+
+    An empty selection is an error: a projection must keep something.
+    """
+    return _display(_sections(manifest, dataset), dataset)
+
+
+def manifest_layout(manifest: DataFrame, dataset: str) -> Layout:
+    """Partitioning, local sort and distribution columns from the manifest."""
+    return _layout(_sections(manifest, dataset))
+
+
+def manifest_entry(manifest: DataFrame, dataset: str) -> tuple[list[str] | None, Layout]:
+    """Display columns (None when the manifest selects none) and layout of a
+    dataset, read together."""
+    sections = _sections(manifest, dataset)
+    try:
+        shown = _display(sections, dataset)
+    except ValueError:
+        shown = None
+    return shown, _layout(sections)
+
+
 def columns_from_json(manifest: object, dataset: str | None = None) -> list[str]:
     """Display columns from a JSON manifest in any accepted shape.
 
