@@ -25,6 +25,7 @@ import time
 import uuid
 from collections.abc import Iterable, Iterator
 
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -132,10 +133,7 @@ class DayStore:
     # ------------------------------------------------------------ run log
 
     def _ensure_run_log(self) -> None:
-        if not self.exists("run_log"):
-            self.spark.createDataFrame([], RUN_LOG_SCHEMA).write.format("parquet").saveAsTable(
-                self.name("run_log")
-            )
+        self._create_like(self.name("run_log"), self.spark.createDataFrame([], RUN_LOG_SCHEMA), [])
 
     def log(self, entries: Iterable[dict]) -> None:
         """Append entries (one per dataset, tier and day touched).
@@ -265,7 +263,20 @@ class DayStore:
         setting has to be changed (concurrent writers stay safe).
         """
         obj = table.split(".")[-1].strip("`")
-        if not self.exists(obj):
+        if self.exists(obj):
+            return
+        # A DDL statement creates the table without running a job; a schema
+        # it cannot spell (odd nested field names) falls back to writing an
+        # empty frame, which gives the same table.
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        parts = ", ".join(f"`{c}`" for c in partition_by)
+        try:
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet "
+                + (f"PARTITIONED BY ({parts}) " if partition_by else "")
+                + "OPTIONS (partitionOverwriteMode 'dynamic')"
+            )
+        except (ParseException, AnalysisException):
             (
                 df.limit(0)
                 .write.format("parquet")
