@@ -2,10 +2,12 @@
 
 Blocks name a start day (dashed or compact), an optional end (inclusive)
 and the datasets to process.  Blocks without a start or without datasets
-are skipped and reported.  Each dataset is read once and written once per
-run: the days every block selects are turned into a small (day, copies)
-table, joined to the single pruned scan, and a day chosen by two blocks is
-emitted twice by a generator rather than by a second scan.
+are skipped and reported.  Each dataset's cumulative table is fed by one
+pruned scan and one write per run: the days every block selects are turned
+into a small (day, copies) table, joined to the single scan, and a day
+chosen by two blocks is emitted twice by a generator rather than by a
+second scan.  Per-block slice views and their stored copies, when asked
+for, are separate objects with a write each.
 """
 
 from __future__ import annotations
