@@ -83,19 +83,34 @@ def with_day_bucket(df: DataFrame, ts: str, name: str = "pickup_day") -> DataFra
     return df.select(midnight(F.col(ts)).alias(name), "*")
 
 
+# Input tasks are folded into this many groups per day before the final
+# per-day cut, so no task ever ranks more than about this many times the cap.
+CAP_FAN_IN = 256
+
+
 def limit_per_day(df: DataFrame, limit: int, key: str = DEFAULT_DAY_KEY) -> DataFrame:
     """Cap each day's rows at ``limit``; 0 means no cap.
 
     Every day is capped separately, so a multi-day slice keeps up to
-    ``limit`` rows of each day.  The cap ranks rows inside each day's
-    partition of a shuffle on the day key; which rows are kept is not fixed.
+    ``limit`` rows of each day; which rows are kept is not fixed.  The cut
+    is a tree: each input task keeps at most ``limit`` rows per day (a
+    partial group limit, before any shuffle), the tasks' survivors are cut
+    again in ``CAP_FAN_IN`` groups per day, and only those groups' survivors
+    meet in one task per day.  A day that fills many input splits therefore
+    never sends one task more than about ``CAP_FAN_IN * limit`` rows.
     """
     if limit < 0:
         raise ValueError("limit must be >= 0")
     if limit == 0:
         return df
-    w = Window.partitionBy(key).orderBy(F.monotonically_increasing_id())
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= limit).drop("_rn")
+    tagged = df.withColumn("_ord", F.monotonically_increasing_id()).withColumn(
+        "_grp", F.pmod(F.spark_partition_id(), F.lit(CAP_FAN_IN))
+    )
+    by_group = Window.partitionBy(key, "_grp").orderBy("_ord")
+    first = tagged.withColumn("_rn", F.row_number().over(by_group)).where(F.col("_rn") <= limit)
+    by_day = Window.partitionBy(key).orderBy("_ord")
+    kept = first.withColumn("_rn", F.row_number().over(by_day)).where(F.col("_rn") <= limit)
+    return kept.drop("_rn", "_ord", "_grp")
 
 
 def page(df: DataFrame, order_by: list[Column], offset: int, limit: int) -> DataFrame:

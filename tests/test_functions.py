@@ -220,3 +220,20 @@ def test_party_number_classes(spark):
     )
     # A tab is not a blank that trimming removes.
     assert got[2]["n_other"] == 1 and got[2]["n_rows"] == 1
+
+
+def test_limit_per_day_over_many_input_tasks(spark):
+    # one hot day spread over many input partitions, a small day, a null day
+    rows = [(i, 20251201) for i in range(3000)] + [(10_000 + i, 20251202) for i in range(7)]
+    rows += [(20_000, None), (20_001, None)]
+    df = spark.createDataFrame(rows, "id bigint, tbl_dt int").repartition(300)
+    capped = limit_per_day(df, 40)
+    got = capped.collect()
+    counts = {}
+    for r in got:
+        counts[r.tbl_dt] = counts.get(r.tbl_dt, 0) + 1
+    assert counts == {20251201: 40, 20251202: 7, None: 2}
+    assert len({r.id for r in got}) == len(got)
+    assert {r.id for r in got} <= {r[0] for r in rows}
+    plan = capped._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Partial") >= 2
