@@ -2,8 +2,11 @@
 
 One scan of the source feeds one partitioned write: every day is a
 directory ``export_day=<yyyyMMdd>`` whose files start with the day bucket
-column.  Rows are not shuffled by day before writing (that would send a hot
-day to one task); each task writes its own file per day instead.
+column.  Rows are rebalanced by day before the write: adaptive execution
+splits a day larger than the advisory partition size over several tasks and
+packs small days together, so a hot day is never written by one task and a
+month over thousands of input splits does not leave one small file per
+split and day.
 """
 
 from __future__ import annotations
@@ -45,8 +48,10 @@ def export_by_day(
     window = slice_time_window(
         df, ts, dt.datetime.combine(first_day, dt.time()), dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time())
     )
-    out = window.select(midnight(F.col(ts)).alias(bucket), "*").withColumn(
-        EXPORT_PARTITION, date_to_key(F.to_date(F.col(ts)))
+    out = (
+        window.select(midnight(F.col(ts)).alias(bucket), "*")
+        .withColumn(EXPORT_PARTITION, date_to_key(F.to_date(F.col(ts))))
+        .hint("rebalance", EXPORT_PARTITION)
     )
     (
         out.write.format("parquet")
