@@ -229,25 +229,26 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     )
     anchors = texts.select("text_key", "row_key", F.inline("anchors"))
     counts = anchors.groupBy("anchor").agg(F.count("*").alias("fragments")).filter("fragments > 1")
-    wanted = (
-        anchors.join(counts, "anchor").groupBy("text_key", "row_key")
-        .agg(F.collect_list(F.struct("anchor", "place", "first", "last")).alias("anchors"))
-    )
-    pieces = keyed.join(wanted, ["text_key", "row_key"]).select("text_key", "text", "anchors").mapInArrow(_fragments(length), _FRAGMENTS)
-    fragments = cut_lineage(pieces)
-    large = counts.filter(F.col("fragments") > GROUP).select("anchor")
-    ordered = (
-        fragments.join(large, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
-        .select("text_key", "anchor", "place", "first", "last", "fragment")
+    large = F.col("fragments") > GROUP
+
+    def fragments(some: DataFrame) -> DataFrame:
+        wanted = (
+            anchors.join(some, "anchor").groupBy("text_key", "row_key")
+            .agg(F.collect_list(F.struct("anchor", "place", "first", "last")).alias("anchors"))
+        )
+        texts = keyed.join(wanted, ["text_key", "row_key"]).select("text_key", "text", "anchors")
+        return texts.mapInArrow(_fragments(length), _FRAGMENTS)
+
+    found = (
+        fragments(counts.filter(~large)).repartition("anchor").sortWithinPartitions("anchor")
         .mapInArrow(_order_groups(length), "text_key binary, low long, high long")
     )
-    strings = fragments.join(large, "anchor", "left_semi").select("text_key", "anchor", "first", "fragment").mapInArrow(
-        _hash_starts(length), "text_key binary, anchor long, string long, low long"
-    )
-    again = strings.groupBy("anchor", "string").agg(F.count("*").alias("places")).filter("places > 1").select("anchor", "string")
-    hashed = strings.join(again, ["anchor", "string"]).select("text_key", "low", (F.col("low") + length).alias("high"))
-    found = ordered.union(hashed).groupBy("text_key").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
-    return texts.select("text_key", "row_key", "copies").join(found, "text_key", "left").filter("copies > 1 or spans is not null").select(
+    if not counts.filter(large).isEmpty():
+        strings = fragments(counts.filter(large)).mapInArrow(_hash_starts(length), "text_key binary, anchor long, string long, low long")
+        again = strings.groupBy("anchor", "string").agg(F.count("*").alias("places")).filter("places > 1").select("anchor", "string")
+        found = found.union(strings.join(again, ["anchor", "string"]).select("text_key", "low", (F.col("low") + length).alias("high")))
+    spans = found.groupBy("text_key").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
+    return texts.select("text_key", "row_key", "copies").join(spans, "text_key", "left").filter("copies > 1 or spans is not null").select(
         "text_key", "row_key", F.when(F.col("copies") == 1, F.col("spans")).alias("spans")
     )
 
