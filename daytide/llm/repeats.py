@@ -16,13 +16,14 @@ collections are read once, in sequence, from Spark's sorted shuffle files.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from daytide.llm.text import _power_tables, chunks, mix, seeds
 from daytide.session import cut_lineage
@@ -88,6 +89,9 @@ def _anchor_batches(length: int):
     return run
 
 
+_ADDED = T.StructType(
+    [T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans")] + [T.StructField("kept", T.BinaryType())]
+)
 _FRAGMENTS = "text_key binary, anchor long, place long, first long, last long, fragment binary"
 
 
@@ -185,29 +189,37 @@ def _hash_starts(length: int):
     return run
 
 
-def _cut_out(whole_characters: bool):
+def _cut_out(text: bytes, spans: list[tuple[int, int]], whole_characters: bool) -> tuple[int, int, bytes]:
+    """Bytes removed, runs removed, and what is kept of ``text``."""
+    kept, end, removed, count = [], 0, 0, 0
+    for low, high in sorted(spans):
+        if low > end or not count:
+            kept.append(text[end:low])
+            removed, count = removed + high - low, count + 1
+        elif high > end:
+            removed += high - end
+        end = max(end, high)
+    kept.append(text[end:])
+    if whole_characters:
+        kept = [part.decode("utf-8", "ignore").encode() for part in kept]
+    return removed, count, b"".join(kept)
+
+
+def _cut_batches(whole_characters: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                yield cut_row(*(batch.column(c)[i] for c in ("text_key", "text", "spans")))
-
-    def cut_row(text_key: pa.Scalar, text: pa.Scalar, spans: pa.Scalar) -> pa.RecordBatch:
-        data = text.as_buffer().to_pybytes()
-        kept, end, removed, count = [], 0, 0, 0
-        for low, high in sorted((s["low"], s["high"]) for s in spans.as_py()):
-            if low > end or not count:
-                kept.append(data[end:low])
-                removed, count = removed + high - low, count + 1
-            elif high > end:
-                removed += high - end
-            end = max(end, high)
-        kept.append(data[end:])
-        if whole_characters:
-            kept = [part.decode("utf-8", "ignore").encode() for part in kept]
-        return pa.RecordBatch.from_arrays(
-            [pa.array([text_key.as_py()]), pa.array([removed]), pa.array([count]), pa.array([b"".join(kept)])],
-            ["text_key", "n_removed", "n_spans", "kept"],
-        )
+            for first in range(0, batch.num_rows, 500):
+                rows = batch.slice(first, 500)
+                texts = [x or b"" for x in pc.struct_field(rows.column("row"), "text").cast(pa.binary()).to_pylist()]
+                out = []
+                for text, copied, spans in zip(texts, rows.column("copied").to_pylist(), rows.column("spans").to_pylist(), strict=True):
+                    found = [(0, len(text))] if copied else [(s["low"], s["high"]) for s in spans or ()]
+                    out.append((len(text), *(_cut_out(text, found, whole_characters) if found else (0, 0, text))))
+                size, removed, count, kept = zip(*out, strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("row"), pa.array(size), pa.array(removed), pa.array(count), pa.array(kept, pa.binary())],
+                    ["row", "n_bytes", "n_removed", "n_spans", "kept"],
+                )
 
     return run
 
@@ -257,30 +269,17 @@ def remove_repeats(docs: DataFrame, length: int = 400, whole_characters: bool =
     """``docs`` (doc_id, text and any more) without the bytes that repeated strings cover.
 
     Adds ``n_bytes, n_removed, n_spans`` and ``kept``, the remaining UTF-8 bytes
-    joined.  A byte goes if some string of ``length`` bytes that covers it also
+    joined; these take the place of columns with such names.  A byte goes if some string of ``length`` bytes that covers it also
     starts elsewhere, in the same text or another; all places of a passage go, so
     texts that exist twice and have ``length`` bytes are emptied.  Null is an
     empty text.  Rows that repeat a doc_id are documents of their own.  With
     ``whole_characters``, bytes left of characters that a cut has split go too.
     """
-    spans = cut_lineage(repeated_spans(docs, length))
-    parts = spans.filter("spans is not null")
-    cut = (
-        _keyed(docs).join(parts, ["text_key", "row_key"]).select("text_key", "text", "spans")
-        .mapInArrow(_cut_out(whole_characters), "text_key binary, n_removed long, n_spans long, kept binary").dropDuplicates(["text_key"])
+    spans = cut_lineage(repeated_spans(docs, length)).select("text_key", "spans", F.isnull("spans").alias("copied"))
+    docs = docs.withColumn("text", F.col("text").cast("string"))
+    rows = docs.select(F.struct("*").alias("row"), F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("text_key"))
+    cut = rows.join(spans, "text_key", "left").select("row", "copied", "spans").mapInArrow(
+        _cut_batches(whole_characters), T.StructType([T.StructField("row", docs.schema), *_ADDED])
     )
-    whole = spans.filter("spans is null").select("text_key", F.lit(True).alias("copied"))
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    names = {n: f"_{n}" for n in ("text_key", "copied")}
-    rows = docs.withColumn("n_bytes", F.octet_length(text).cast("long")).withColumn(names["text_key"], F.unhex(F.md5(text)))
-    cut = cut.withColumnRenamed("text_key", names["text_key"]).withColumnRenamed("n_removed", "_removed").withColumnRenamed("n_spans", "_spans").withColumnRenamed("kept", "_kept")
-    whole = whole.select(F.col("text_key").alias(names["text_key"]), F.col("copied").alias(names["copied"]))
-    joined = rows.join(cut, names["text_key"], "left").join(whole, names["text_key"], "left")
-    copied = F.col(names["copied"]).isNotNull()
-    return joined.withColumns(
-        {
-            "n_removed": F.when(copied, F.col("n_bytes")).otherwise(F.coalesce("_removed", F.lit(0))).cast("long"),
-            "n_spans": F.when(copied, 1).otherwise(F.coalesce("_spans", F.lit(0))).cast("long"),
-            "kept": F.when(copied, F.lit(b"")).otherwise(F.coalesce("_kept", text.cast("binary"))),
-        }
-    ).drop(*names.values(), "_removed", "_spans", "_kept")
+    kept = [F.col("row")[name].alias(name) for name in docs.columns if name not in _ADDED.names]
+    return cut.select(*kept, *_ADDED.names)
