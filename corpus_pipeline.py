@@ -13,6 +13,7 @@ from daytide.llm.decontaminate import find_leaks
 from daytide.llm.minhash import near_duplicates
 from daytide.llm.packing import pack, read_ranks
 from daytide.llm.repeats import remove_repeats
+from daytide.llm.toxicity import score_toxicity
 from daytide.session import new_run_dir, read_table
 
 
@@ -21,6 +22,11 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that resemble toxic examples more than clean ones go."""
+    return _without(docs, score_toxicity(docs, read_table(spark, folder, "labels")).filter("score >= 0.5"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each class of near copies stays, the one with the smallest doc_id."""
     return _without(docs, near_duplicates(docs).filter("not kept")).dropDuplicates(["doc_id", "text"])
@@ -45,6 +51,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
     ("near_duplicates", drop_near_duplicates),
     ("repeated_passages", cut_repeats),
     ("benchmark_leaks", drop_benchmark_leaks),

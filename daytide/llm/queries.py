@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytide.llm.decontaminate import find_leaks
+from daytide.llm.language import identify_languages
+from daytide.llm.likelihood import score_likelihood
 from daytide.llm.minhash import near_duplicates
 from daytide.llm.neighbours import nearest
 from daytide.llm.packing import pack, read_ranks
+from daytide.llm.pages import extract_main_text
 from daytide.llm.repeats import remove_repeats
+from daytide.llm.toxicity import score_toxicity
 from daytide.session import read_table
 
 
@@ -38,3 +42,33 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain items of the benchmark, to keep them out of training."""
     return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a document's hash puts it in the part that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, learned from three quarters of the labelled ones."""
+    labels = read_table(spark, folder, "labels").filter(~_held_out(4, 2))
+    scores = score_toxicity(read_table(spark, folder, "documents"), labels)
+    return scores.select("doc_id", _held_out(4, 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them."""
+    docs = read_table(spark, folder, "documents")
+    found = identify_languages(docs, docs.filter(~_held_out(4, 2)))
+    return found.select("doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a model of nine tenths of them, to find odd and dull ones."""
+    scores = score_likelihood(read_table(spark, folder, "documents"), ~_held_out(10, 0))
+    return scores.select("doc_id", _held_out(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page without what surrounds it."""
+    return extract_main_text(read_table(spark, folder, "pages"))

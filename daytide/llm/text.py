@@ -33,6 +33,8 @@ def seeds(n: int, salt: int = 0) -> np.ndarray:
 
 SPACE = np.zeros(256, bool)
 SPACE[[32, *range(9, 14)]] = True
+#: Everything in ASCII but letters and digits, for words without punctuation.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BYTE = seeds(256, 7)
 _BYTE[65:91] = _BYTE[97:123]
 _BASE = 0xD1342543DE82EF95
@@ -97,14 +99,14 @@ def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, np.
         first = last
 
 
-def words(column: pa.Array) -> Iterator[Words]:
+def words(column: pa.Array, separators: np.ndarray = SPACE) -> Iterator[Words]:
     """The words of a text column, a chunk of rows at a time."""
     for first, data, offsets in chunks(column):
         n = len(data)
         border = np.zeros(n + 1, bool)
         border[offsets] = True
         space = np.ones(n + 2, bool)
-        space[1:-1] = SPACE[data]
+        space[1:-1] = separators[data]
         letter = ~space[1:-1]
         starts = np.flatnonzero(letter & (border[:-1] | space[:-2]))
         stops = np.flatnonzero(letter & (border[1:] | space[2:])) + 1
