@@ -11,6 +11,8 @@ from __future__ import annotations
 import base64
 import os
 import re
+import sys
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from daytide.session import cut_lineage
 
 END_OF_TEXT = 1
-CACHE_PARTS = 400_000
+CACHE_PARTS = 800_000
 #: Contractions, words, numbers and other signs with one space before, then white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _INSIDE_SPACE = re.compile(r"\s (?:\s|\Z)")
@@ -42,9 +44,29 @@ class Encoder:
         table = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self._encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
         self._cache: dict[str, bytes] = {}
+        self._marks = {mark: self._ids(mark) for mark in ",.;:!?"}
+        self._newline = self._encoding.encode_ordinary("\n")[0]
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self._encoding.encode_ordinary(text), "<u4").tobytes()
+        ids = array("I", self._encoding.encode_ordinary(text))
+        if sys.byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes()
+
+    def _learn(self, parts: set[str]) -> None:
+        """Cache the ids of a space and each part: plain words in one go, and a mark at their end by itself."""
+        cache, marks = self._cache, self._marks
+        marked = [part for part in parts if part[-1:] in marks and part[:-1].isalpha()]
+        plain = list({part for part in parts if part.isalpha()}.union([part[:-1] for part in marked]).difference(cache))
+        if plain:
+            ids = self._ids(" " + "\n ".join(plain))
+            ends = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == self._newline)
+            for word, start, end in zip(plain, [0, *(ends + 4).tolist()], [*ends.tolist(), len(ids)], strict=True):
+                cache[word] = ids[start:end]
+        for part in marked:
+            cache[part] = cache[part[:-1]] + marks[part[-1]]
+        for part in parts.difference(cache):
+            cache[part] = self._ids(" " + part)
 
     def encode(self, text: str) -> bytes:
         if not text:
@@ -57,8 +79,7 @@ class Encoder:
         if len(cache) + len(new) > CACHE_PARTS:
             cache.clear()
             new = set(parts)
-        for part in new:
-            cache[part] = self._ids(" " + part)
+        self._learn(new)
         return self._ids(first) + b"".join([cache[part] for part in parts])
 
 
