@@ -25,6 +25,8 @@ from daytide.session import cut_lineage
 
 BINS, BAND = 240, 6
 BLOCK = 256
+#: Links in one part of the components' state.
+PART_ROWS = 200_000
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -115,11 +117,14 @@ def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); the component is its smallest node.
 
     Each turn takes the smallest component among the neighbours and then that
-    component's own one, so long chains close in few turns.
+    component's own one, so long chains close in few turns.  The state lies in as
+    few parts as its size allows, as each turn writes all of them anew.
     """
     both = cut_lineage(links.select("a", "b").union(links.select("b", "a")).distinct())
+    parts = 1 + both.count() // PART_ROWS
+    both = both.coalesce(parts)
     state = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
-    state = cut_lineage(state.select("node", F.least("node", "low").alias("component")))
+    state = cut_lineage(state.select("node", F.least("node", "low").alias("component")).coalesce(parts))
     while True:
         near = both.join(state, both.b == state.node).groupBy("a").agg(F.min("component").alias("low"))
         hooked = state.join(near, state.node == near.a, "left").select(
@@ -127,7 +132,7 @@ def components(links: DataFrame) -> DataFrame:
         )
         up = state.select(F.col("node").alias("component"), F.col("component").alias("above"))
         moved = cut_lineage(
-            hooked.join(up, "component").select("node", "before", F.least("component", "above").alias("component"))
+            hooked.join(up, "component").select("node", "before", F.least("component", "above").alias("component")).coalesce(parts)
         )
         state = moved.select("node", "component")
         if moved.filter("component <> before").isEmpty():
