@@ -249,7 +249,8 @@ def switch_accelerated_read(spark: SparkSession, folder: str, day: int = 2025121
     status = status_of(read_table(spark, folder, "reflection_states"), name)
     src = spark.table(sources["switch_cdr"])
     if status == "ready":
-        materialize(store, name, src.where(F.col("tbl_dt") == day).select(*cols), manifest_layout(manifest, "switch_cdr"))
+        layout = manifest_layout(manifest, "switch_cdr")
+        materialize(store, name, src.where(F.col("tbl_dt") == day), layout, columns=cols)
     rows, _served = read_accelerated(store, name, status, src, cols, day)
     return rows
 

@@ -86,6 +86,7 @@ def with_day_bucket(df: DataFrame, ts: str, name: str = "pickup_day") -> DataFra
 # Input tasks are folded into this many groups per day before the final
 # per-day cut, so no task ever ranks more than about this many times the cap.
 CAP_FAN_IN = 256
+_GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def limit_per_day(df: DataFrame, limit: int, key: str = DEFAULT_DAY_KEY) -> DataFrame:
@@ -103,6 +104,10 @@ def limit_per_day(df: DataFrame, limit: int, key: str = DEFAULT_DAY_KEY) -> Data
         raise ValueError("limit must be >= 0")
     if limit == 0:
         return df
+    # Spark cuts before the shuffle only up to this limit.
+    conf = df.sparkSession.conf
+    if int(conf.get(_GROUP_LIMIT, "1000")) < limit:
+        conf.set(_GROUP_LIMIT, str(limit))
     tagged = df.withColumn("_ord", F.monotonically_increasing_id()).withColumn(
         "_grp", F.pmod(F.spark_partition_id(), F.lit(CAP_FAN_IN))
     )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from daytide.functions.dates import business_day, day_key, key_date, key_to_date, last_days
 from daytide.operators import inventory
 from daytide.operators.slicing import limit_per_day, project, slice_days
+from daytide.sources.folders import refresh_days
 from daytide.spec import DatasetSpec, Layout, manifest_entry
 from daytide.store.daystore import MATERIALIZED, SNAPSHOT, VIEW, DayStore
 from daytide.store.materialize import apply_layout
@@ -78,7 +79,7 @@ def resolve(
     out = []
     for s in specs:
         if s.dataset not in sources:
-            continue
+            raise ValueError(f"active dataset {s.dataset!r} has no source")
         shown, layout = manifest_entry(manifest, s.dataset)
         if shown is None and not s.all_columns:
             raise ValueError(f"manifest of {s.dataset!r} selects no columns")
@@ -109,6 +110,7 @@ def load_days(
     action: str = "load",
 ) -> dict[int, int]:
     """One pruned scan of the source for ``days`` and one partitioned write."""
+    refresh_days(store.spark, ds.source_table, days, store.key)
     src = store.spark.table(ds.source_table)
     sliced = project(slice_days(src, days, store.key), ds.columns)
     if ds.spec.row_limit:
@@ -122,7 +124,7 @@ def publish(store: DayStore, ds: Dataset) -> None:
         return
     semantic_view(store, ds.name)
     view = (ds.spec.view_name or ds.name).split(".")[-1]
-    presentation_view(store, ds.name, f"{view}_presentation" if view == ds.name else view, ds.columns)
+    presentation_view(store, ds.name, f"{view}_presentation" if view.lower() == ds.name.lower() else view, ds.columns)
 
 
 def expire(store: DayStore, ds: Dataset, anchor: int, business_key: int | None = None) -> dict[str, list[int]]:
@@ -306,15 +308,13 @@ def replay(
     first_run: dt.date,
     last_run: dt.date,
     at: dt.time = dt.time(9, 0),
-    with_views: bool = False,
+    with_views: bool = True,
 ) -> None:
     """Run the daily load once per day over a period, each run seeing the
     previous run's state (catch-up after an outage, or a dry replay)."""
     d = first_run
     while d <= last_run:
-        daily_load(
-            store, datasets, dt.datetime.combine(d, at), with_views=with_views, publish_views=d == last_run
-        )
+        daily_load(store, datasets, dt.datetime.combine(d, at), with_views=with_views)
         d += dt.timedelta(days=1)
 
 

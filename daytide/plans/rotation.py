@@ -58,8 +58,9 @@ def rotate_monthly(
     created = False
     if not store.exists(version):
         src = spark.table(source_table)
-        rows = project(slice_day_range(src, first, last, store.key), columns)
-        materialize(store, version, rows, layout, dataset=dataset, period_key=day_key(bday))
+        rows = slice_day_range(src, first, last, store.key)
+        kept = project(rows, columns).columns
+        materialize(store, version, rows, layout, dataset=dataset, period_key=day_key(bday), columns=kept)
         created = True
     month_view = store.name(f"{dataset}_{first.year * 100 + first.month}")
     publish_view(spark, month_view, f"SELECT * FROM {store.name(version)}")

@@ -2,19 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CONTINUE = "continue"
 STOP = "stop"
 
 
+def _evaluate(df: DataFrame) -> int:
+    """Compute every column of every row, and count the rows on the way."""
+    if not df.columns:
+        return df.count()
+    seen = Observation(f"statement_{uuid.uuid4().hex[:8]}")
+    named = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+    named.observe(seen, F.count(F.lit(1)).alias("n")).write.format("noop").mode("overwrite").save()
+    return int(seen.get.get("n") or 0)
+
+
 def run_statements(spark: SparkSession, statements: list[str], mode: str = STOP) -> list[dict]:
     """Run statements strictly in order.
 
     ``mode='continue'`` records a failure and goes on; ``'stop'`` marks the
     rest ``not_run``.  Each outcome has the statement number, ``ok`` /
     ``failed`` / ``not_run``, the rows the statement returned (0 for
-    commands) and the failure text.  Failures are reported, never hidden
+    commands) and the failure text.  Every selected column is computed, so a
+    failing expression counts as a failure.  Failures are reported, never hidden
     behind a successful exit.
     """
     if mode not in (CONTINUE, STOP):
@@ -26,10 +40,10 @@ def run_statements(spark: SparkSession, statements: list[str], mode: str = STOP)
             out.append({"statement_no": i, "outcome": "not_run", "n_result_rows": None, "error": None})
             continue
         try:
-            n = spark.sql(sql).count()
+            n = _evaluate(spark.sql(sql))
             out.append({"statement_no": i, "outcome": "ok", "n_result_rows": n, "error": None})
         except Exception as exc:
-            out.append({"statement_no": i, "outcome": "failed", "n_result_rows": None, "error": str(exc)[:2000]})
+            out.append({"statement_no": i, "outcome": "failed", "n_result_rows": None, "error": str(exc)})
             stopped = mode == STOP
     return out
 

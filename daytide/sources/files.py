@@ -18,6 +18,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly in ``path``."""
+    fs, p = _fs(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+
+
 def list_files(spark: SparkSession, path: str) -> list[tuple[str, str, int]]:
     """``(name, full_path, size_bytes)`` of the plain files directly in ``path``."""
     fs, p = _fs(spark, path)

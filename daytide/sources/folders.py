@@ -10,11 +10,13 @@ other day.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-from daytide.sources.files import path_exists
-from daytide.store.daystore import quote
+from daytide.sources.files import list_folders, path_exists
+from daytide.store.daystore import partition_columns, quote
 from daytide.store.views import publish_view
 
 PARQUET_FORMATS = ("parquet",)
@@ -35,13 +37,8 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(f"`{db}`.`{name}`" if db else f"`{name}`")
 
 
-def _partition_columns(spark: SparkSession, table: str) -> list[str]:
-    db, name = _split(table)
-    return [c.name for c in spark.catalog.listColumns(name, db) if c.isPartition]
-
-
 def _recover(spark: SparkSession, table: str) -> None:
-    if _partition_columns(spark, table):
+    if partition_columns(spark, table):
         spark.catalog.recoverPartitions(table.replace("`", ""))
 
 
@@ -112,6 +109,30 @@ def refresh_partitions(spark: SparkSession, table: str, specs: list[dict[str, ob
     spark.catalog.refreshTable(table.replace("`", ""))
 
 
+def refresh_days(spark: SparkSession, table: str, days: list[int], key: str) -> None:
+    """Make what has landed for ``days`` visible before a load reads ``table``.
+
+    A table partitioned by ``key`` gets the partitions of those days whose
+    folders exist, and no others; any other table has its files listed anew.
+    """
+    columns = partition_columns(spark, table)
+    if not columns or columns[0] != key:
+        spark.catalog.refreshTable(table.replace("`", ""))
+        return
+    facts = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {quote(table)}").select("col_name", "data_type").collect()}
+    found: list[dict[str, object]] = []
+    for day in days:
+        level = [({key: int(day)}, f"{facts['Location']}/{key}={int(day)}")]
+        level = [x for x in level if path_exists(spark, x[1])]
+        for column in columns[1:]:
+            level = [
+                (spec | {column: unquote(name.split("=", 1)[1])}, f"{path}/{name}")
+                for spec, path in level for name in list_folders(spark, path) if name.startswith(f"{column}=")
+            ]
+        found += [spec for spec, _ in level]
+    refresh_partitions(spark, table, found)
+
+
 def view_name_for(path: str) -> str:
     """``vw_<last path part>``."""
     last = path.rstrip("/").split("/")[-1]

@@ -41,10 +41,6 @@ VIEW = "view"
 STORED_ACTIONS = ("load", "empty", "rebuild", "merge", "materialize")
 EXPIRE_ACTION = "expire"
 
-# Up to this many days per write, row counts are observed during the write;
-# beyond it they are read back from the written partitions.
-OBSERVED_DAYS_MAX = 16
-
 RUN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType()),
@@ -65,6 +61,13 @@ def quote(name: str) -> str:
     return ".".join(f"`{p.strip('`')}`" for p in name.split("."))
 
 
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    """The partition columns of a catalog table; none for views."""
+    database, name = table.replace("`", "").rsplit(".", 1)
+    return [c.name for c in spark.catalog.listColumns(f"`{database}`.`{name}`") if c.isPartition]
+
+
+
 class DayStore:
     """Day-partitioned targets of datasets in one catalog database."""
 
@@ -122,6 +125,8 @@ class DayStore:
             self.spark.catalog.createTable(
                 f"{self.database}.{safe_name('src_' + name)}", path=path, source=fmt
             )
+            if partition_columns(self.spark, full):
+                self.spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
         return full
 
     def register_frame(self, name: str, df: DataFrame) -> str:
@@ -286,6 +291,25 @@ class DayStore:
                 .saveAsTable(table)
             )
 
+    def _aligned(self, table: str, df: DataFrame) -> DataFrame:
+        """``df`` in the order of the stored columns.
+
+        Columns that the table lacks are added to it (null on older days);
+        columns that ``df`` no longer has are null.
+        """
+        stored = {c.lower() for c in self.spark.table(table).columns}
+        new = [f for f in df.schema.fields if f.name.lower() not in stored]
+        if new:
+            added = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
+            self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added})")
+        given = {c.lower() for c in df.columns}
+        return df.select(
+            *[
+                F.col(f"`{f.name}`") if f.name.lower() in given else F.lit(None).cast(f.dataType).alias(f.name)
+                for f in self.spark.table(table).schema.fields
+            ]
+        )
+
     def write_days(
         self,
         dataset: str,
@@ -307,28 +331,11 @@ class DayStore:
             return {}
         table = self.table_name(dataset, tier)
         self._create_like(table, df, [self.key])
-        cols = self.spark.table(table).columns
         k = F.col(self.key)
-        out = df
-        obs = None
-        if len(days) <= OBSERVED_DAYS_MAX:
-            obs = Observation(f"write_{uuid.uuid4().hex[:8]}")
-            out = df.observe(
-                obs,
-                *[F.sum(F.when(k == F.lit(d), F.lit(1)).otherwise(F.lit(0))).alias(f"d{d}") for d in days],
-            )
-        out.select(*[F.col(f"`{c}`") for c in cols]).write.mode("overwrite").insertInto(table)
-        if obs is not None:
-            counts = {d: int(obs.get.get(f"d{d}") or 0) for d in days}
-        else:
-            # Many days in one write: count the written partitions instead of
-            # carrying one counter per day through the write.  Only the
-            # partition column is read.
-            written = (
-                self.spark.table(table).where(k.isin(days)).groupBy(self.key).agg(F.count(F.lit(1)).alias("n"))
-            )
-            found = {r[0]: r[1] for r in written.collect()}
-            counts = {d: int(found.get(d, 0)) for d in days}
+        obs = Observation(f"write_{uuid.uuid4().hex[:8]}")
+        out = df.observe(obs, *[F.count_if(k == F.lit(d)).alias(f"d{d}") for d in days])
+        self._aligned(table, out).write.mode("overwrite").insertInto(table)
+        counts = {d: int(obs.get.get(f"d{d}") or 0) for d in days}
         for d, n in counts.items():
             if n == 0:
                 self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({self.key}={d})")
@@ -352,8 +359,7 @@ class DayStore:
         """
         table = self.table_name(dataset, tier)
         self._create_like(table, df, [self.key])
-        cols = self.spark.table(table).columns
-        df.select(*[F.col(f"`{c}`") for c in cols]).write.mode("append").insertInto(table)
+        self._aligned(table, df).write.mode("append").insertInto(table)
 
     def drop_days(self, dataset: str, days: list[int], tier: str = SNAPSHOT, business_key: int | None = None) -> None:
         """Expire days: drop their partitions (managed, so files go too) and

@@ -12,8 +12,9 @@ split and day.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from daytide.functions.dates import date_to_key, day_key, midnight
@@ -53,23 +54,21 @@ def export_by_day(
         .withColumn(EXPORT_PARTITION, date_to_key(F.to_date(F.col(ts))))
         .hint("rebalance", EXPORT_PARTITION)
     )
+    seen = Observation(f"export_{uuid.uuid4().hex[:8]}")
+    counters = [F.count_if(F.col(EXPORT_PARTITION) == day_key(d)).alias(f"d{day_key(d)}") for d in days]
     (
-        out.write.format("parquet")
+        out.observe(seen, *counters).write.format("parquet")
         .mode("overwrite" if overwrite else "append")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(EXPORT_PARTITION)
         .save(out_path)
     )
-    # Rows per day from the written output: only the partition column is
-    # read, so this costs file metadata, not a second pass over the data.
-    written = (
-        spark.read.parquet(out_path)
-        .where(F.col(EXPORT_PARTITION).isin([day_key(d) for d in days]))
-        .groupBy(EXPORT_PARTITION)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .collect()
-    )
-    counts = {f"d{r[0]}": r[1] for r in written}
+    counts = seen.get
+    nothing = spark.createDataFrame([], out.drop(EXPORT_PARTITION).schema)
+    for d in days:
+        if not counts.get(f"d{day_key(d)}"):
+            # A day without rows is exported too, as a file without rows.
+            nothing.write.mode("overwrite").parquet(f"{out_path}/{EXPORT_PARTITION}={day_key(d)}")
     return _summary(spark, days, counts, bucket)
 
 

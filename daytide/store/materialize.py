@@ -42,17 +42,21 @@ def materialize(
     dataset: str | None = None,
     period_key: int | None = None,
     replace: bool = True,
+    columns: list[str] | None = None,
 ) -> int:
     """Store ``df`` as table ``name`` with ``layout``; returns the rows written.
 
     The count is observed while writing.  The materialization is recorded in
     the store's run log.  With ``replace=False`` an existing copy is kept and
-    ``-1`` is returned.
+    ``-1`` is returned.  With ``columns`` only those (and the partition columns)
+    are kept; the layout may name others of ``df``.
     """
     if not replace and store.exists(name):
         return -1
     obs = Observation(f"mat_{uuid.uuid4().hex[:8]}")
     out = apply_layout(df.observe(obs, F.count(F.lit(1)).alias("n")), layout)
+    if columns is not None:
+        out = out.select(*columns, *[c for c in layout.partition_by if c not in columns])
     writer = out.write.format("parquet").mode("overwrite")
     if layout.partition_by:
         writer = writer.partitionBy(*layout.partition_by)
