@@ -121,8 +121,3 @@ def midnight(ts: Column) -> Column:
     casting back keeps zone-less values zone-less and never shifts them.
     """
     return F.to_date(ts).cast("timestamp_ntz")
-
-
-def days_between(later: Column, earlier: Column) -> Column:
-    """Whole days from ``earlier`` to ``later`` (dates)."""
-    return F.datediff(later, earlier)

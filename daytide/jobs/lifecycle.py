@@ -431,6 +431,7 @@ def stored_day_audit(
         held = store.partition_counts(ds.name).withColumnRenamed("n_rows", "stored_rows")
         src = (
             spark.table(ds.source_table)
+            .where(F.col("tbl_dt").isin(sorted(store.stored_day_keys(ds.name))))
             .groupBy("tbl_dt")
             .agg(F.count(F.lit(1)).alias("source_rows"))
         )
@@ -483,8 +484,9 @@ def next_load_plan(
 # of the 9th to 11th; that run already expired the older slice views
 # (charging keeps 2 days of views, switch 1), leaving charging views of the
 # 10th and 11th and the switch view of the 11th.  A run at 2025-12-16 09:00
-# requests the 13th to 15th; anchored on the 15th, those views expire, and
-# of the switch snapshots (keep 4, look-back 5) only the 11th (age 4).
+# requests the 13th to 15th; anchored on the 15th, those views expire, the new
+# views of the 13th (both) and 14th (switch) with them, and of the switch
+# snapshots (keep 4, look-back 5) only the 11th (age 4).
 NEXT_LOAD_PLAN_SQL = """
 SELECT dataset, tier, CAST(tbl_dt AS INTEGER) AS tbl_dt, action, CAST(age AS INTEGER) AS age FROM (VALUES
   ('charging_cdr', 'snapshot', 20251213, 'load', NULL), ('charging_cdr', 'snapshot', 20251214, 'load', NULL),
@@ -492,7 +494,8 @@ SELECT dataset, tier, CAST(tbl_dt AS INTEGER) AS tbl_dt, action, CAST(age AS INT
   ('switch_cdr', 'snapshot', 20251214, 'load', NULL), ('switch_cdr', 'snapshot', 20251215, 'load', NULL),
   ('charging_cdr', 'view', 20251210, 'expire', 5),
   ('charging_cdr', 'view', 20251211, 'expire', 4), ('switch_cdr', 'view', 20251211, 'expire', 4),
-  ('switch_cdr', 'snapshot', 20251211, 'expire', 4)
+  ('charging_cdr', 'view', 20251213, 'expire', 2), ('switch_cdr', 'view', 20251213, 'expire', 2),
+  ('switch_cdr', 'view', 20251214, 'expire', 1), ('switch_cdr', 'snapshot', 20251211, 'expire', 4)
 ) v(dataset, tier, tbl_dt, action, age)
 """
 

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytide.functions.dates import date_to_key, date_to_month_key, day_range, parse_day_column
+from daytide.functions.dates import business_day_column, date_to_key, date_to_month_key, day_range, parse_day_column
 from daytide.operators import inventory, quality, runs, usage
 from daytide.plans.lifecycle import retention_plan
 from daytide.operators.slicing import (
@@ -107,6 +107,21 @@ SELECT job_id, business_day, CAST(strftime(business_day, '%Y%m%d') AS INTEGER) A
 """
 
 
+def business_date_load_days(spark: SparkSession, folder: str, n_days: int = 3) -> DataFrame:
+    """The days that a load covers for each business date of the job log."""
+    base = read_table(spark, folder, "job_history").select(business_day_column(F.col("submitted_ts")).alias("base"))
+    days = inventory.expand_days(base.where("base IS NOT NULL").distinct(), "base", n_days)
+    return days.select(date_to_key(F.col("base")).alias("base_key"), "age", "day_key")
+
+
+BUSINESS_DATE_LOAD_DAYS_SQL = """
+WITH b AS (SELECT DISTINCT CAST(submitted_ts AS DATE) - (CASE WHEN hour(submitted_ts) < 8 THEN 2 ELSE 1 END) AS d
+           FROM job_history WHERE submitted_ts IS NOT NULL)
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS base_key, CAST(age AS INTEGER) AS age,
+       CAST(strftime(d - CAST(age AS INTEGER), '%Y%m%d') AS INTEGER) AS day_key FROM b, range(3) r(age)
+"""
+
+
 # ------------------------------------------------------------ inventory
 
 
@@ -455,8 +470,8 @@ FROM l GROUP BY tbl_dt
 
 def charging_usage_by_service(spark: SparkSession, folder: str) -> DataFrame:
     """Usage per load day and service type over distinct charging records."""
-    records = usage.distinct_records(read_table(spark, folder, "charging_cdr"), CHARGING_RECORD_KEY)
-    return usage.daily_service_usage(records)
+    charging = read_table(spark, folder, "charging_cdr")
+    return usage.daily_service_usage(usage.distinct_records(charging, CHARGING_RECORD_KEY, usage.USAGE_COLUMNS))
 
 
 CHARGING_USAGE_BY_SERVICE_SQL = """
@@ -469,6 +484,49 @@ FROM r GROUP BY tbl_dt, servicetypeenrich
 """
 
 
+def active_base_movement(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscribers active in the last 30 days, for every day, and who joined and left."""
+    names = ("charging_cdr", "switch_cdr", "provisioning_cdr")
+    return usage.active_base_movement([read_table(spark, folder, n) for n in names])
+
+
+ACTIVE_BASE_MOVEMENT_SQL = """
+WITH r AS (SELECT msisdn_key, tbl_dt FROM charging_cdr UNION SELECT msisdn_key, tbl_dt FROM switch_cdr
+           UNION SELECT msisdn_key, tbl_dt FROM provisioning_cdr),
+s AS (SELECT msisdn_key AS k, CAST(strptime(CAST(tbl_dt AS VARCHAR), '%Y%m%d') AS DATE) AS d FROM r WHERE tbl_dt IS NOT NULL),
+c AS (SELECT CAST(unnest(generate_series(MIN(d), MAX(d), INTERVAL 1 DAY)) AS DATE) AS d FROM s),
+a AS (SELECT DISTINCT c.d, k FROM c JOIN s ON s.d BETWEEN c.d - 29 AND c.d WHERE k IS NOT NULL),
+j AS (SELECT a.d, COUNT(*) AS n_active, COUNT(*) FILTER (WHERE p.k IS NULL) AS n_joined
+      FROM a LEFT JOIN a p ON p.k = a.k AND p.d = a.d - 1 GROUP BY a.d),
+l AS (SELECT a.d + 1 AS d, COUNT(*) AS n_left FROM a ANTI JOIN a n ON n.k = a.k AND n.d = a.d + 1 GROUP BY a.d)
+SELECT CAST(strftime(c.d, '%Y%m%d') AS INTEGER) AS tbl_dt, COALESCE(n_active, 0) AS n_active,
+       COALESCE(n_joined, 0) AS n_joined, COALESCE(n_left, 0) AS n_left
+FROM c LEFT JOIN j ON j.d = c.d LEFT JOIN l ON l.d = c.d
+"""
+
+
+def call_charge_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls and seconds the switch saw against those charged, per call day and subscriber."""
+    return usage.call_charge_reconciliation(
+        read_table(spark, folder, "switch_cdr"), read_table(spark, folder, "charging_cdr")
+    )
+
+
+CALL_CHARGE_RECONCILIATION_SQL = """
+WITH s AS (SELECT DISTINCT ON (record_id) CAST(event_timestamp_enrich AS DATE) AS call_day, msisdn_key, duration AS sec
+           FROM switch_cdr WHERE record_type = 'MOC' AND duration > 0),
+c AS (SELECT DISTINCT ON (file_name, file_offset) CAST(original_timestamp_enrich AS DATE) AS call_day, msisdn_key,
+             serviceduration AS sec FROM charging_cdr
+      WHERE servicetypeenrich IN ('VOICE', 'VoLTE') AND serviceduration_unit = 's' AND serviceduration > 0),
+u AS (SELECT call_day, msisdn_key, 1 AS a, sec AS b, 0 AS c, 0 AS d FROM s
+      UNION ALL SELECT call_day, msisdn_key, 0, 0, 1, sec FROM c)
+SELECT call_day, msisdn_key, CAST(SUM(a) AS BIGINT) AS switch_calls, CAST(SUM(b) AS BIGINT) AS switch_seconds,
+       CAST(SUM(c) AS BIGINT) AS charged_calls, CAST(SUM(d) AS BIGINT) AS charged_seconds,
+       CAST(SUM(b) - SUM(d) AS BIGINT) AS gap_seconds
+FROM u GROUP BY call_day, msisdn_key
+"""
+
+
 def charging_subscribers_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct subscribers per load day (HyperLogLog++, ~1% error)."""
     return usage.approx_daily_subscribers(read_table(spark, folder, "charging_cdr"))
@@ -557,9 +615,8 @@ def charging_service_type_variants(spark: SparkSession, folder: str) -> DataFram
 
 
 CHARGING_SERVICE_TYPE_VARIANTS_SQL = """
-SELECT upper(trim(servicetype)) AS service_norm, COUNT(*) AS n_rows, COUNT(DISTINCT servicetype) AS n_spellings,
-       COUNT(DISTINCT servicetypeenrich) AS n_enrich_types
-FROM charging_cdr GROUP BY 1
+SELECT upper(trim(servicetype)) AS service_norm, servicetype, servicetypeenrich, COUNT(*) AS n_rows
+FROM charging_cdr GROUP BY ALL
 """
 
 

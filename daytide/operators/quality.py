@@ -115,9 +115,11 @@ def stale_days(stored_counts: DataFrame, source: DataFrame, key: str = DEFAULT_D
 
     ``stored_counts`` has one row per stored day (``key, stored_rows``),
     empty stored days included; the source is reduced to one row per day
-    before the join, so the join is tiny whatever the table size.
+    before the join, so the join is tiny whatever the table size.  Only the
+    stored days of the source are read.
     """
-    src = source.groupBy(key).agg(F.count(F.lit(1)).alias("source_rows"))
+    days = [r[0] for r in stored_counts.select(key).distinct().collect()]
+    src = source.where(F.col(key).isin(days)).groupBy(key).agg(F.count(F.lit(1)).alias("source_rows"))
     return (
         stored_counts.join(src, key, "left")
         .select(key, "stored_rows", F.coalesce("source_rows", F.lit(0)).alias("source_rows"))
@@ -159,13 +161,11 @@ def key_skew_report(tables: dict[str, DataFrame], key: str = "msisdn_key") -> Da
 
 
 def service_type_variants(df: DataFrame) -> DataFrame:
-    """Raw service-type spellings behind each normalized (trimmed,
-    upper-cased) value, with row counts and the enriched types they map to."""
+    """Each raw service-type spelling (null included) with its normalized
+    (trimmed, upper-cased) value, the enriched type it maps to, and its rows."""
     norm = F.upper(F.trim(F.col("servicetype")))
-    return df.groupBy(norm.alias("service_norm")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("servicetype").alias("n_spellings"),
-        F.count_distinct("servicetypeenrich").alias("n_enrich_types"),
+    return df.groupBy(norm.alias("service_norm"), "servicetype", "servicetypeenrich").agg(
+        F.count(F.lit(1)).alias("n_rows")
     )
 
 

@@ -252,9 +252,9 @@ def daily_plan(store: DayStore, datasets: list[Dataset], now: dt.datetime, n_day
 
     ``dataset, tier, tbl_dt, action, age``: ``load`` for requested days not
     stored, ``skip`` for stored ones, ``expire`` for stored days the
-    retention rule drops (anchored on the newest requested day; days loaded
-    by the same run are not yet counted).  Computed from the run log as
-    DataFrames; nothing is written.
+    retention rule drops, anchored on the newest requested day; the days that
+    the run itself loads count as stored in both tiers.  Computed from the run
+    log as DataFrames; nothing is written.
     """
     spark = store.spark
     bday = business_day(now)
@@ -267,8 +267,10 @@ def daily_plan(store: DayStore, datasets: list[Dataset], now: dt.datetime, n_day
     pairs = inventory.requested_pairs(specs.select("dataset"), requested)
     to_load = inventory.pending_loads(pairs, stored).withColumn("action", F.lit("load"))
     to_skip = pairs.join(stored, ["dataset", "tbl_dt"], "left_semi").withColumn("action", F.lit("skip"))
-    stored_tiers = stored.withColumn("tier", F.lit("snapshot")).unionByName(
-        store.stored_days(tier=VIEW).select("dataset", "tbl_dt").withColumn("tier", F.lit("view"))
+    loaded = to_load.select("dataset", "tbl_dt")
+    views = store.stored_days(tier=VIEW).select("dataset", "tbl_dt").unionByName(loaded).distinct()
+    stored_tiers = (
+        stored.unionByName(loaded).withColumn("tier", F.lit("snapshot")).unionByName(views.withColumn("tier", F.lit("view")))
     )
     to_expire = retention_plan(stored_tiers, specs, max(requested)).withColumn("action", F.lit("expire"))
     requested_rows = to_load.unionByName(to_skip).select(

@@ -229,14 +229,14 @@ class DayStore:
         """Rewrite the run log into ``files`` files.
 
         Every run appends a small file; compacting keeps listing the log
-        cheap after years of runs.  The rows are checkpointed into the shared
-        folder first, because a table cannot be overwritten while the same
-        job reads it.
+        cheap after years of runs.  The rows go to a new folder, and one
+        catalog call then points the table to it: a failure before that call
+        leaves the log as it was.  The old folder is not removed.
         """
-        from daytide.session import cut_lineage
-
-        rows = cut_lineage(self.run_log().coalesce(files))
-        rows.write.mode("overwrite").insertInto(self.name("run_log"))
+        folder = f"{self.location}/run_log_{uuid.uuid4().hex[:12]}"
+        self.run_log().coalesce(files).write.parquet(folder)
+        self.spark.sql(f"ALTER TABLE {self.name('run_log')} SET LOCATION '{folder}'")
+        self.spark.catalog.refreshTable(self.name("run_log"))
 
     def stored_days(self, dataset: str | None = None, tier: str = SNAPSHOT) -> DataFrame:
         """Days currently stored: ``dataset, tbl_dt, n_rows, loaded_on``.

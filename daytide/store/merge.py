@@ -25,7 +25,7 @@ def merge_records(
     rewritten day.  Applying the same delivery twice changes nothing."""
     key = store.key
     fresh = delivery.dropDuplicates(record_key)
-    days = sorted(r[0] for r in fresh.select(key).distinct().collect())
+    days = sorted(r[0] for r in delivery.select(key).distinct().collect())
     if not days:
         return {}
     if store.has_table(dataset, tier):

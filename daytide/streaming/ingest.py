@@ -15,18 +15,22 @@ executor) and it resumes from the checkpoint without reprocessing a file.
   its rows already stored and adds nothing, so it is idempotent, and the
   state scales with the store instead of living in executor memory.
 * :func:`running_day_service_counts` keeps a streaming aggregate per day
-  and service type in the checkpointed state store; each batch rewrites the
-  small result table.
+  and service type in the checkpointed state store; each batch publishes the
+  small result anew.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daytide.sources.folders import CSV_DEFAULTS
+from daytide.store.daystore import quote
+from daytide.store.views import publish_view
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -84,7 +88,7 @@ def ingest_dedup(
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             fresh = batch.dropDuplicates(record_key)
-            days = [r[0] for r in fresh.select(key).distinct().collect()]
+            days = [r[0] for r in batch.select(key).distinct().collect()]
             if not days:
                 return
             db, name = table.replace("`", "").split(".")
@@ -112,9 +116,11 @@ def running_day_service_counts(
     """Maintain rows and exact charge totals per (day, service type).
 
     Late rows for any earlier day update that day's group.  The state lives
-    in the checkpoint, so a restart continues the totals; the result (one row
-    per group, a few per day) is rewritten by every batch.
+    in the checkpoint, so a restart continues the totals.  Every batch writes
+    the result (one row per group, a few per day) as a new table and then
+    points view ``table`` to it, so readers always find a whole result.
     """
+    versions: list[str] = []
     stream = read_landed_parquet(spark, folder, schema, max_files_per_batch)
     agg = stream.groupBy(key, "servicetypeenrich").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -122,7 +128,13 @@ def running_day_service_counts(
     )
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.format("parquet").mode("overwrite").saveAsTable(table)
+        version = f"{table.replace('`', '')}_{uuid.uuid4().hex[:12]}"
+        batch.write.format("parquet").saveAsTable(version)
+        publish_view(batch.sparkSession, table, f"SELECT * FROM {quote(version)}")
+        versions.append(version)
+        # The version before stays for readers that have just begun.
+        if len(versions) > 2:
+            batch.sparkSession.sql(f"DROP TABLE IF EXISTS {quote(versions.pop(0))}")
 
     _run(agg.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint)
 
