@@ -19,13 +19,14 @@ from daytide.functions.names import materialization_name
 from daytide.operators.runs import status_of
 from daytide.operators.slicing import project, slice_day_range
 from daytide.plans import backfill, lifecycle, rotation
+from daytide.plans.erasure import erase_records
 from daytide.plans.statements import CONTINUE, STOP, outcomes_frame, run_statements
 from daytide.session import new_run_dir, read_table
 from daytide.spec import DatasetSpec, all_specs, display_columns, load_active_specs, manifest_layout
 from daytide.store.daystore import MATERIALIZED, VIEW, DayStore, quote
 from daytide.store.export import export_by_day
 from daytide.store.materialize import materialize, read_accelerated
-from daytide.store.views import hot_cold_view, presentation_view, semantic_view, slice_view
+from daytide.store.views import hot_cold_view, presentation_view, range_view, semantic_view, slice_view, union_all
 
 CDR_TABLES = ("charging_cdr", "switch_cdr", "provisioning_cdr", "account_adjustments")
 
@@ -544,3 +545,152 @@ VIEW_TIER_SWEEP_SQL = " UNION ALL ".join(
     for tier in ("view", "materialized")
     for t, days in (("charging_cdr", [20251214, 20251215]), ("switch_cdr", [20251215]))
 )
+
+
+# ------------------------------------------------------------ whole runs
+
+
+def scheduled_runs(
+    spark: SparkSession,
+    folder: str,
+    runs: tuple[dt.datetime, ...] = (
+        dt.datetime(2025, 12, 1, 7, 30), dt.datetime(2025, 12, 1, 9), dt.datetime(2025, 12, 3, 9),
+    ),
+) -> DataFrame:
+    """Run the scheduled job at each time: rotate the monthly datasets, then
+    load, publish and expire the daily ones.  Reports the monthly versions and
+    daily snapshots then stored: ``dataset, tier, day_key, n_rows``."""
+    store, sources = _store(spark, folder, "scheduled", CDR_TABLES)
+    specs = read_table(spark, folder, "dataset_specs")
+    monthly = {s.dataset: s for s in all_specs(specs) if (s.elt_type, s.ref_period_type) == ("reflection", "monthly")}
+    daily = [s for s in load_active_specs(specs) if s.elt_type != "reflection"]
+    chosen = [s for s in [*monthly.values(), *daily] if s.dataset in sources]
+    datasets = lifecycle.resolve(spark, chosen, read_table(spark, folder, "manifest_columns"), sources)
+    for now in runs:
+        lifecycle.run_daily(store, datasets, now, with_materializations=False)
+    parts = [
+        rotation.version_report(store, ds.name).select(
+            F.lit(ds.name).alias("dataset"),
+            F.lit("version").alias("tier"),
+            F.substring("version_name", -8, 8).cast("int").alias("day_key"),
+            "n_rows",
+        )
+        for ds in datasets if ds.name in monthly
+    ]
+    loaded = [ds for ds in datasets if ds.name not in monthly]
+    if loaded:
+        days = lifecycle.stored_report(store, loaded)
+        parts.append(days.select("dataset", F.lit("day").alias("tier"), F.col("tbl_dt").alias("day_key"), "n_rows"))
+    return union_all(parts)
+
+
+# The runs' business dates are 29 and 30 November and 2 December.  November's
+# last version outlives the turn of the month.  Charging keeps all six days it
+# was asked for; switch drops the 28th, four days old at the last run.
+SCHEDULED_RUNS_SQL = (
+    """
+SELECT 'provisioning_cdr' AS dataset, 'version' AS tier, 20251130 AS day_key, COUNT(*) AS n_rows
+FROM provisioning_cdr WHERE tbl_dt BETWEEN 20251101 AND 20251130
+UNION ALL
+SELECT 'provisioning_cdr', 'version', 20251202, COUNT(*) FROM provisioning_cdr WHERE tbl_dt BETWEEN 20251201 AND 20251231
+UNION ALL
+SELECT dataset, 'day', CAST(tbl_dt AS INTEGER), n_rows FROM ("""
+    + _day_counts_sql("charging_cdr", [20251127, 20251128, 20251129, 20251130, 20251201, 20251202])
+    + " UNION ALL "
+    + _day_counts_sql("switch_cdr", [20251127, 20251129, 20251130, 20251201, 20251202])
+    + ")"
+)
+
+NAMED_BLOCKS = {
+    "A": backfill.Block("2025-11-13", None, ("switch_cdr", "provisioning_cdr")),
+    "B": backfill.Block("20251112", "2025-11-14", ("switch_cdr",)),
+    "C": backfill.Block("20251113", None, ("switch_cdr",)),
+    "D": backfill.Block(None, None, ("switch_cdr",)),
+}
+
+
+def block_view_backfill(spark: SparkSession, folder: str, blocks: dict[str, backfill.Block] | None = None) -> DataFrame:
+    """Backfill blocks of days twice through named slice views and stored copies.
+
+    Views and copies are made only where absent (one view is there beforehand),
+    while every run appends its rows again.  One row per run, block and dataset;
+    blocks without a start have none.
+    """
+    store, sources = _store(spark, folder, "block_views", ("switch_cdr", "provisioning_cdr"))
+    manifest = read_table(spark, folder, "manifest_columns")
+    columns = {d: display_columns(manifest, d) for d in sources}
+    range_view(
+        spark, store.name("provisioning_cdr_20251113"), sources["provisioning_cdr"], columns["provisioning_cdr"],
+        20251113, 20251113,
+    )
+    copies: dict[str, int] = {}
+    report = []
+    for run in (1, 2):
+        done = []
+        for label, block in (blocks or NAMED_BLOCKS).items():
+            for r in backfill.block_views_and_copies(store, sources, [block], columns).collect():
+                made = r["copy_rows"] >= 0
+                if made:
+                    copies[r["copy"]] = r["copy_rows"]
+                done.append((run, label, r["dataset"], r["view"], r["view_created"], made, copies[r["copy"]]))
+            backfill.backfill_append(store, sources, [block], columns)
+        totals = {d: store.read(d, "cumulative").count() for d in {row[2] for row in done}}
+        report += [(*row, totals[row[2]]) for row in done]
+    return spark.createDataFrame(
+        report,
+        "run int, block string, dataset string, view_name string, view_made boolean, copy_made boolean, "
+        "copy_rows bigint, table_rows bigint",
+    )
+
+
+BLOCK_VIEW_BACKFILL_SQL = """
+WITH b AS (SELECT * FROM (VALUES
+    ('A', 'switch_cdr', 'switch_cdr_20251113', TRUE, TRUE, 20251113, 20251113),
+    ('A', 'provisioning_cdr', 'provisioning_cdr_20251113', FALSE, TRUE, 20251113, 20251113),
+    ('B', 'switch_cdr', 'switch_cdr_20251112_20251114', TRUE, TRUE, 20251112, 20251114),
+    ('C', 'switch_cdr', 'switch_cdr_20251113', FALSE, FALSE, 20251113, 20251113)) v(block, dataset, view_name, vm, cm, lo, hi)),
+s AS (SELECT 'switch_cdr' AS dataset, tbl_dt FROM switch_cdr UNION ALL SELECT 'provisioning_cdr', tbl_dt FROM provisioning_cdr),
+n AS (SELECT b.*, (SELECT COUNT(*) FROM s WHERE s.dataset = b.dataset AND s.tbl_dt BETWEEN b.lo AND b.hi) AS copy_rows FROM b)
+SELECT CAST(run AS INTEGER) AS run, block, dataset, view_name, vm AND run = 1 AS view_made, cm AND run = 1 AS copy_made, copy_rows,
+       CAST(run * SUM(copy_rows) OVER (PARTITION BY run, dataset) AS BIGINT) AS table_rows
+FROM n, (VALUES (1), (2)) r(run)
+"""
+
+# Where each record table holds its subscribers' numbers.
+SUBSCRIBER_COLUMNS = {
+    "charging_cdr": ["msisdn_key"],
+    "switch_cdr": ["msisdn_key"],
+    "provisioning_cdr": ["msisdn"],
+    "account_adjustments": ["subscribernumber", "accountnumber"],
+}
+
+
+def subscriber_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all days of the record tables, then erase everyone who has
+    unsubscribed.  Reports the rows kept and erased per dataset and day."""
+    store, sources = _store(spark, folder, "erasure", CDR_TABLES)
+    left = read_table(spark, folder, "provisioning_cdr").where("action = 'UNSUBSCRIBE'")
+    numbers = left.select(F.col("msisdn").alias("number"))
+    parts, erased = [], []
+    for name, columns in SUBSCRIBER_COLUMNS.items():
+        days = [r[0] for r in spark.table(sources[name]).select("tbl_dt").where("tbl_dt IS NOT NULL").distinct().collect()]
+        lifecycle.load_days(store, lifecycle.Dataset(DatasetSpec(name), sources[name], None), days)
+        erased += [(name, day, n) for day, n in erase_records(store, name, numbers, columns).items()]
+        parts.append(store.partition_counts(name))
+    gone = spark.createDataFrame(erased, "dataset string, tbl_dt int, n bigint")
+    return union_all(parts).join(gone, ["dataset", "tbl_dt"], "left").select(
+        "dataset", "tbl_dt", F.col("n_rows").alias("n_kept"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n_erased")
+    )
+
+
+SUBSCRIBER_ERASURE_SQL = """
+WITH q AS (SELECT DISTINCT msisdn AS n FROM provisioning_cdr WHERE action = 'UNSUBSCRIBE' AND msisdn IS NOT NULL),
+r AS (SELECT 'charging_cdr' AS dataset, tbl_dt, CAST(msisdn_key AS VARCHAR) AS a, NULL AS b FROM charging_cdr
+      UNION ALL SELECT 'switch_cdr', tbl_dt, CAST(msisdn_key AS VARCHAR), NULL FROM switch_cdr
+      UNION ALL SELECT 'provisioning_cdr', tbl_dt, msisdn, NULL FROM provisioning_cdr
+      UNION ALL SELECT 'account_adjustments', tbl_dt, subscribernumber, accountnumber FROM account_adjustments),
+m AS (SELECT dataset, tbl_dt, x.n IS NOT NULL OR y.n IS NOT NULL AS hit
+      FROM r LEFT JOIN q x ON x.n = r.a LEFT JOIN q y ON y.n = r.b WHERE tbl_dt IS NOT NULL)
+SELECT dataset, tbl_dt, COUNT(*) FILTER (WHERE NOT hit) AS n_kept, COUNT(*) FILTER (WHERE hit) AS n_erased
+FROM m GROUP BY dataset, tbl_dt
+"""

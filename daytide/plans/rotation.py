@@ -18,7 +18,7 @@ from daytide.functions.dates import business_day, day_key
 from daytide.functions.names import materialization_name
 from daytide.operators.slicing import project, slice_day_range
 from daytide.spec import Layout
-from daytide.store.daystore import DayStore
+from daytide.store.daystore import EXPIRE_ACTION, MATERIALIZED, DayStore
 from daytide.store.materialize import materialize
 from daytide.store.views import publish_view
 
@@ -80,6 +80,7 @@ def rotate_monthly(
         try:
             spark.sql(f"DROP TABLE IF EXISTS {store.name(old)}")
             dropped.append(old)
+            store.log([{"dataset": dataset, "tier": MATERIALIZED, "tbl_dt": int(old[-8:]), "action": EXPIRE_ACTION, "detail": old}])
         except Exception as exc:  # a failed drop of an old version is ignored
             errors.append((old, str(exc)))
     return {"version": version, "created": created, "dropped": dropped, "errors": errors}

@@ -38,7 +38,7 @@ MATERIALIZED = "materialized"
 VIEW = "view"
 
 # Run-log actions that leave a day stored, and the one that removes it.
-STORED_ACTIONS = ("load", "empty", "rebuild", "merge", "materialize")
+STORED_ACTIONS = ("load", "empty", "rebuild", "merge", "materialize", "erase")
 EXPIRE_ACTION = "expire"
 
 RUN_LOG_SCHEMA = T.StructType(

@@ -23,6 +23,9 @@ PAIRS = [
     (j.switch_statement_batch, j.SWITCH_STATEMENT_BATCH_SQL),
     (j.stored_day_audit, j.STORED_DAY_AUDIT_SQL),
     (j.next_load_plan, j.NEXT_LOAD_PLAN_SQL),
+    (j.scheduled_runs, j.SCHEDULED_RUNS_SQL),
+    (j.block_view_backfill, j.BLOCK_VIEW_BACKFILL_SQL),
+    (j.subscriber_erasure, j.SUBSCRIBER_ERASURE_SQL),
     (j.view_tier_sweep, j.VIEW_TIER_SWEEP_SQL),
 ]
 
