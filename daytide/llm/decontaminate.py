@@ -7,6 +7,7 @@ in blocks of items with their largest impact.  A passage is dropped when the
 largest impacts of its words can't reach 1, a block likewise; only the rest is
 scored.  What is retrieved is then verified on the whole document: enough of the
 question's word runs must occur in it, and of the answer's where there is one.
+A question or answer shorter than a run is looked for whole, whatever punctuation surrounds it.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytide.llm.text import Words, distinct, shingles, words
+from daytide.llm.text import PUNCTUATION, Words, distinct, shingles, words
 
 K1, B = 1.2, 0.75
 BLOCK = 32
@@ -38,13 +39,27 @@ class Index:
     items: np.ndarray
     impact: np.ndarray
     ids: list[int]
-    parts: list[list[np.ndarray]]  # per item, the word runs of its question and answer
+    parts: list[list[tuple[int, np.ndarray]]]  # per item, the word runs of its question and answer; short ones with their size, others with 0
 
 
 def _bounds(groups: np.ndarray, n: int) -> np.ndarray:
     return np.searchsorted(groups, np.arange(n + 1))
 
 
+def _runs(column: list[str | None], size: int) -> list[tuple[int, np.ndarray] | None]:
+    """The distinct word runs to look for of each text; None for texts without words."""
+    found: list[tuple[int, np.ndarray] | None] = [None] * len(column)
+    for chunk in words(pa.array(column, pa.string())):
+        runs, bounds = distinct(*shingles(chunk, size))
+        for i in np.flatnonzero(np.diff(bounds)):
+            found[chunk.first_row + i] = (0, runs[bounds[i] : bounds[i + 1]])
+            if chunk.bounds[i + 1] - chunk.bounds[i] < size:
+                short = next(words(pa.array([column[chunk.first_row + i]]), PUNCTUATION))
+                if len(short.keys):
+                    found[chunk.first_row + i] = (len(short.keys), shingles(short, len(short.keys))[0])
+    return found
+
+
 def build_index(ids: list[int], questions: list[str | None], answers: list[str | None], share: float, size: int) -> Index:
     """The index of items that have words; ``share`` is the part of an item's own score that a passage must reach."""
     texts = [f"{q or ''} {a or ''}" for q, a in zip(questions, answers, strict=True)]
@@ -68,13 +83,7 @@ def build_index(ids: list[int], questions: list[str | None], answers: list[str |
     peak = np.zeros(len(terms))
     np.maximum.at(peak, term, impact)
     per = len(ids) // BLOCK + 1
-    parts: list[list[np.ndarray]] = [[] for _ in ids]
-    for column in (questions, answers):
-        for chunk in words(pa.array(column, pa.string())):
-            runs, bounds = distinct(*shingles(chunk, size))
-            for i in range(chunk.n_rows):
-                if bounds[i + 1] > bounds[i]:
-                    parts[chunk.first_row + i].append(runs[bounds[i] : bounds[i + 1]])
+    parts = [[p for p in both if p] for both in zip(_runs(questions, size), _runs(answers, size), strict=True)]
     return Index(terms, peak, _bounds(entry // per, len(terms)), entry % per, block_peak, _bounds(term, len(terms)), item, impact, ids, parts)
 
 
@@ -127,10 +136,14 @@ def _search(index: Index, passage: int, size: int, overlap: float):
                 if not hits:
                     continue
                 runs, bounds = shingles(chunk, size)
-                out = []
+                out, bare = [], {}
                 for row, item, score in hits:
-                    own = runs[bounds[row] : bounds[row + 1]]
-                    shares = [float(np.isin(part, own).mean()) for part in index.parts[item]]
+                    own = {0: runs[bounds[row] : bounds[row + 1]]}
+                    for short in {n for n, _ in index.parts[item]} - {0}:
+                        if row not in bare:
+                            bare[row] = next(words(batch.column("text").slice(chunk.first_row + row, 1), PUNCTUATION))
+                        own[short] = shingles(bare[row], short)[0]
+                    shares = [float(np.isin(part, own[n]).mean()) for n, part in index.parts[item]]
                     if min(shares) >= overlap:
                         out.append((batch.column("doc_id")[chunk.first_row + row].as_py(), index.ids[item], score, min(shares)))
                 if out:
@@ -148,7 +161,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, share: float = 0.4, overlap: f
     ``items`` has item_id and text, or item_id, question and answer.  A
     document contains an item if a passage reaches ``share`` of the item's own
     BM25 score and the document has at least ``overlap`` of the distinct runs of
-    ``size`` words of the question, and of the answer.  Null and empty texts
+    ``size`` words of the question, and of the answer; shorter ones must occur whole.  Null and empty texts
     contain nothing and are contained nowhere.  Rows that repeat a doc_id or
     item_id are looked at each; a null id is returned as such.
     """

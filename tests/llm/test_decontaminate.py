@@ -24,3 +24,11 @@ def test_the_answer_must_occur_too(spark, prose):
     tests = spark.createDataFrame([(1, question, answer)], "item_id long, question string, answer string")
     docs = spark.createDataFrame([(1, f"{question} {answer}"), (2, question), (3, re.sub("a", "e", question))], "doc_id long, text string")
     assert [r.doc_id for r in find_leaks(docs, tests).collect()] == [1]
+
+
+def test_short_answers_are_found(spark, prose):
+    question = prose(30, 1)
+    tests = spark.createDataFrame([(1, question, "Paris"), (2, prose(30, 2), "42 km"), (3, "Who?", "Ann Lee")], "item_id long, question string, answer string")
+    texts = [f"{question} It is Paris.", f"{question} It is Rome.", f"{prose(90, 3)} {prose(30, 2)} 42 km {prose(90, 4)}", f"{prose(30, 2)} 42 m", f"{prose(9, 5)} who? Ann Lee"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, tests).collect()} == {(0, 1), (2, 2), (4, 3)}
