@@ -5,7 +5,8 @@ passage is a query.  An item's impacts are divided by the score it must reach,
 so "above threshold" is a sum of 1 or more for every item.  Postings are grouped
 in blocks of items with their largest impact.  A passage is dropped when the
 largest impacts of its words can't reach 1, a block likewise; only the rest is
-scored.  What is retrieved is then verified on the whole document: enough of the
+scored.  Of an item longer than a passage, the score to reach is that of its own passages.
+What is retrieved is then verified on the whole document: enough of the
 question's word runs must occur in it, and of the answer's where there is one.
 A question or answer shorter than a run is looked for whole, whatever punctuation surrounds it.
 """
@@ -46,6 +47,18 @@ def _bounds(groups: np.ndarray, n: int) -> np.ndarray:
     return np.searchsorted(groups, np.arange(n + 1))
 
 
+def _passage_scores(own: np.ndarray, item: np.ndarray, term: np.ndarray, weight: np.ndarray, row: np.ndarray, sequence: np.ndarray, passage: int) -> np.ndarray:
+    """What a passage can hold of each item: its own score, or the median of its passages' if it is longer."""
+    held, bounds, entries = own.copy(), _bounds(row, len(own)), np.argsort(item, kind="stable")
+    places = _bounds(item[entries], len(own))
+    for i in np.flatnonzero(np.diff(bounds) > passage):
+        entry = entries[places[i] : places[i + 1]]  # ascends by term
+        at = np.searchsorted(term[entry], sequence[bounds[i] : bounds[i + 1]])
+        starts = range(0, len(at) - passage + 1, max(passage // 4, 1))
+        held[i] = np.median([weight[entry[np.unique(at[a : a + passage])]].sum() for a in starts])
+    return held
+
+
 def _runs(column: list[str | None], size: int) -> list[tuple[int, np.ndarray] | None]:
     """The distinct word runs to look for of each text; None for texts without words."""
     found: list[tuple[int, np.ndarray] | None] = [None] * len(column)
@@ -60,7 +73,7 @@ def _runs(column: list[str | None], size: int) -> list[tuple[int, np.ndarray] |
     return found
 
 
-def build_index(ids: list[int], questions: list[str | None], answers: list[str | None], share: float, size: int) -> Index:
+def build_index(ids: list[int], questions: list[str | None], answers: list[str | None], share: float, size: int, passage: int) -> Index:
     """The index of items that have words; ``share`` is the part of an item's own score that a passage must reach."""
     texts = [f"{q or ''} {a or ''}" for q, a in zip(questions, answers, strict=True)]
     rows, keys = [], []
@@ -69,6 +82,7 @@ def build_index(ids: list[int], questions: list[str | None], answers: list[str |
         keys.append(chunk.keys)
     row, key = np.concatenate([*rows, np.zeros(0, np.int64)]), np.concatenate([*keys, np.zeros(0, np.uint64)])
     terms, term = np.unique(key, return_inverse=True)
+    sequence = term
     pair, times = np.unique(term * max(len(ids), 1) + row, return_counts=True)
     term, item = pair // max(len(ids), 1), pair % max(len(ids), 1)
     lengths = np.bincount(row, minlength=len(ids))
@@ -76,7 +90,7 @@ def build_index(ids: list[int], questions: list[str | None], answers: list[str |
     idf = np.log1p((len(ids) - having + 0.5) / (having + 0.5))
     weight = idf[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[item] / max(lengths.mean(), 1) if len(ids) else 1))
     own = np.bincount(item, weights=weight, minlength=len(ids))
-    impact = weight / (share * own[item])
+    impact = weight / (share * _passage_scores(own, item, term, weight, row, sequence, passage)[item])
     entry, place = np.unique(term * (len(ids) // BLOCK + 1) + item // BLOCK, return_inverse=True)
     block_peak = np.zeros(len(entry))
     np.maximum.at(block_peak, place, impact)
@@ -175,7 +189,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, share: float = 0.4, overlap: f
     for shard in range(max(shards, 1)):
         part = known.filter(F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(max(shards, 1))) == shard).toPandas()
         columns = [[None if x != x else x for x in part[c].tolist()] for c in ("item_id", "question", "answer")]
-        index = docs.sparkSession.sparkContext.broadcast(build_index(*columns, share, size))
+        index = docs.sparkSession.sparkContext.broadcast(build_index(*columns, share, size, passage))
         hits = texts.mapInArrow(_lazily(index, passage, size, overlap), "doc_id long, item_id long, score double, overlap double")
         found = hits if found is None else found.union(hits)
     return found

@@ -32,3 +32,13 @@ def test_short_answers_are_found(spark, prose):
     texts = [f"{question} It is Paris.", f"{question} It is Rome.", f"{prose(90, 3)} {prose(30, 2)} 42 km {prose(90, 4)}", f"{prose(30, 2)} 42 m", f"{prose(9, 5)} who? Ann Lee"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {(r.doc_id, r.item_id) for r in find_leaks(docs, tests).collect()} == {(0, 1), (2, 2), (4, 3)}
+
+
+def test_items_longer_than_a_passage_are_found(spark):
+    def text(n, name):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    tests = spark.createDataFrame([(n, text(n, f"w{n}x")) for n in (50, 90, 400, 3000)], "item_id long, text string")
+    docs = [(n, f"{text(n % 37 + 11, 'before')} {text(n, f'w{n}x')} {text(70, 'after')}") for n in (50, 90, 400, 3000)]
+    docs = spark.createDataFrame([*docs, (1, text(60, "w400x"))], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, tests).collect()} == {(n, n) for n in (50, 90, 400, 3000)}
