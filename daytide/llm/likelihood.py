@@ -1,12 +1,13 @@
 """Log-likelihood of texts under a hashed maximum-entropy language model.
 
-The chance of a word is that of its class times that of the word in its class.
-Both are softmaxes over weights of hashed features of the words before: the last
-word, the latest frequent one, and the latest two of those.  The most frequent words fill
-classes of fixed size; all others share one class, in which a word's chance follows
-its count in the training texts.  Counts cover all training texts.  The weights are
-trained on a bounded sample: each task follows the gradient on its rows, then
-the tasks' weights are averaged, for a few rounds.
+Every counted word has a place in a tree of classes: digits of its key choose the
+class, the class within that, and so on, until a class holds about one word.  The
+chance of a word is the product of the choices on its way; in a last class that
+holds several, their counts decide.  Each choice is a softmax over the classes' counts and
+weights of hashed features: the last word, and the latest two common ones before.
+
+Counts cover all training texts.  The weights are trained on a bounded sample: each
+task follows the gradient on its texts, and the tasks' weights are averaged.
 
 Frequent words' counts, a bounded number, travel to every task.  Only the rest is
 joined with its counts, and no word of that is frequent enough to burden one task.
@@ -15,7 +16,7 @@ joined with its counts, and no word of that is frequent enough to burden one tas
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,30 +28,33 @@ from daytide.llm.text import Words, mix, seeds, words
 from daytide.session import cut_lineage
 
 END = int(seeds(1, 31)[0])
-CLASSES, MEMBERS = 32, 32
 #: Words with at least this part of all tokens are known to every task.
 FREQUENT = 200_000
-CLASS_TABLE, WORD_TABLE = 1 << 13, 1 << 10
-#: About so many texts train the weights, in so many tasks and rounds.
-EXAMPLES, TASKS, ROUNDS = 3000, 8, 2
-BATCH, RATE = 4096, 0.3
+#: So many of them are common: features reach over other words to these.
+COMMON = 1024
+#: Bits of a digit, and the most digits; the classes' counts travel to every task.
+DIGIT, DEPTH = 4, 5
+#: Rows of weights; 16 bits are sorted fastest.
+TABLE = 1 << 16
+#: Tokens that a task learns from at least, where there are many, and models averaged by one task.
+TOKENS, FAN = 1_000_000, 16
+BATCH, RATE = 8192, 0.1
+#: About so many texts train the weights.
+EXAMPLES = 3000
+_NODE, _ROW = seeds(2, 41)
 
 
 @dataclass
 class Model:
     keys: np.ndarray  # sorted keys of the frequent words
     counts: np.ndarray
-    number: np.ndarray  # their place in the classes; -1 for the shared class
-    class_weights: np.ndarray  # features by classes, the shared one last; the last row is always on
-    word_weights: np.ndarray  # features by classes by members
-
-    def weights(self) -> bytes:
-        return self.class_weights.tobytes() + self.word_weights.tobytes()
+    common: np.ndarray  # whether they are common
+    classes: list[np.ndarray]  # per digit, the log count of each class by its parent
+    weights: np.ndarray  # hashed features by digits
 
-    def load(self, mean: np.ndarray) -> None:
-        cut = self.class_weights.size
-        self.class_weights = mean[:cut].reshape(self.class_weights.shape).copy()
-        self.word_weights = mean[cut:].reshape(self.word_weights.shape).copy()
+    def leaf(self, keys: np.ndarray) -> np.ndarray:
+        """The last class of each word; its digits are the way there."""
+        return keys >> np.uint64(64 - DIGIT * len(self.classes))
 
 
 def tokens(chunk: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -61,32 +65,31 @@ def tokens(chunk: Words) -> tuple[np.ndarray, np.ndarray]:
     return keys, bounds
 
 
-def _histories(number: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each token, its features in the class table and in the word table.
-
-    Words of the shared class look alike here; the skip features reach over them
-    to the latest words before that have a class of their own.
-    """
-    n = len(number)
-    place, start = np.arange(n), np.repeat(bounds[:-1], np.diff(bounds))
-    known = np.concatenate([[-1], np.maximum.accumulate(np.where(number >= 0, place, -1))])
+def _histories(keys: np.ndarray, common: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """For each token, the last word and the latest two common ones, each hashed."""
+    place, start = np.arange(len(keys)), np.repeat(bounds[:-1], np.diff(bounds))
+    known = np.concatenate([[-1], np.maximum.accumulate(np.where(common, place, -1))])
     recent = known[:-1]
     earlier = np.where(recent >= 0, known[np.maximum(recent, 0)], -1)
-
-    def word(at: np.ndarray) -> np.ndarray:
-        """The word at a place, as a number from 0; places before the text give 1."""
-        return np.where(at >= start, number[np.maximum(at, 0)] + 2, 1).astype(np.uint64)
-
-    last, skip, skip_2 = word(place - 1), word(recent), word(earlier)
-    grams = [mix(last + np.uint64(1 << 20)), mix(skip + np.uint64(2 << 20)), mix((skip << np.uint64(12)) + skip_2)]
-    wide = [*(g % np.uint64(CLASS_TABLE) for g in grams), np.full(n, CLASS_TABLE)]
-    narrow = [grams[1] % np.uint64(WORD_TABLE), mix(skip_2) % np.uint64(WORD_TABLE), np.full(n, WORD_TABLE)]
-    return np.stack(wide, axis=1).astype(np.int64), np.stack(narrow, axis=1).astype(np.int64)
-
-
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    scores = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return scores / scores.sum(axis=1, keepdims=True)
+    # Places before the text are all alike.
+    return [mix(np.where(at >= start, keys[np.maximum(at, 0)], np.uint64(0)) + salt) for at, salt in zip((place - 1, recent, earlier), seeds(3, 43), strict=True)]
+
+
+def _choices(model: Model, leaf: np.ndarray, histories: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """(digit, chances, rows of weights) of each choice on the way to the words' last classes."""
+    for level, classes in enumerate(model.classes):
+        rest = DIGIT * (len(model.classes) - level)
+        node = leaf >> np.uint64(rest)
+        digit = (leaf >> np.uint64(rest - DIGIT)) & np.uint64((1 << DIGIT) - 1)
+        salt = (node + np.uint64(1 << (DIGIT * level))) * _NODE
+        rows = [(((h + salt) * _ROW) >> np.uint64(48)).astype(np.uint16) for h in histories]
+        scores = classes[node.astype(np.int64)]
+        for r in rows:
+            scores += model.weights[r]
+        scores -= scores.max(axis=1, keepdims=True)
+        np.exp(scores, out=scores)
+        scores /= scores.sum(axis=1, keepdims=True)
+        yield digit.astype(np.int64), scores, rows
 
 
 def _lookup(model: Model, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,50 +98,48 @@ def _lookup(model: Model, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, model.keys[at] == keys
 
 
-def _chances(model: Model, number: np.ndarray, wide: np.ndarray, narrow: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Chances of all classes for each token, and of its class's members for tokens that have a class of their own."""
-    own = number >= 0
-    by_class = _softmax(sum(model.class_weights[f] for f in wide.T))
-    group = number[own] // MEMBERS
-    return by_class, _softmax(sum(model.word_weights[f, group] for f in narrow[own].T))
-
-
 def _learn(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model: Model = shared.value
-        model.load(np.frombuffer(model.weights(), np.float32))
-        squares = [np.full_like(w, 1e-4) for w in (model.class_weights, model.word_weights)]
-        seen = 0
+        model: Model = replace(shared.value, weights=shared.value.weights.copy())
+        total, seen = np.ones_like(model.weights), 0
         for batch in batches:
             for chunk in words(batch.column("text")):
                 keys, bounds = tokens(chunk)
                 at, known = _lookup(model, keys)
-                number = np.where(known, model.number[at], -1)
-                wide, narrow = _histories(number, bounds)
+                histories, leaf = _histories(keys, known & model.common[at], bounds), model.leaf(keys)
                 for a in range(0, len(keys), BATCH):
-                    own, part = number[a : a + BATCH], slice(a, a + BATCH)
-                    by_class, by_word = _chances(model, own, wide[part], narrow[part])
-                    held = own >= 0
-                    by_class[np.arange(len(own)), np.where(held, own // MEMBERS, CLASSES)] -= 1
-                    by_word[np.arange(len(by_word)), own[held] % MEMBERS] -= 1
-                    group = own[held] // MEMBERS
-                    for weights, total, places, slope in (
-                        (model.class_weights, squares[0], wide[part].T, by_class),
-                        (model.word_weights.reshape(-1, MEMBERS), squares[1].reshape(-1, MEMBERS), narrow[part][held].T * CLASSES + group, by_word),
-                    ):
-                        for f in places:
-                            rows, place = np.unique(f, return_inverse=True)
-                            order = np.argsort(place, kind="stable")
-                            if len(rows):
-                                step = np.add.reduceat(slope[order], np.searchsorted(place[order], np.arange(len(rows))), axis=0)
-                                total[rows] += step**2
-                                weights[rows] -= RATE * step / np.sqrt(total[rows])
+                    part = slice(a, a + BATCH)
+                    for digit, slope, features in _choices(model, leaf[part], [h[part] for h in histories]):
+                        slope[np.arange(len(digit)), digit] -= 1
+                        for f in features:
+                            order = np.argsort(f, kind="stable")
+                            rows = f[order]
+                            first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+                            step, rows = np.add.reduceat(slope[order], first, axis=0), rows[first]
+                            squares = total[rows] + step**2
+                            total[rows] = squares
+                            model.weights[rows] -= RATE * step / np.sqrt(squares)
                 seen += len(keys)
-        yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([model.weights()], pa.binary())], ["seen", "weights"])
+        if seen:
+            yield _learned(seen, model.weights)
 
     return run
 
 
+def _learned(seen: int, weights: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([weights.astype(np.float32).tobytes()], pa.binary())], ["seen", "weights"])
+
+
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One model from several, each counting by the tokens it has seen."""
+    total, seen = 0.0, 0
+    for batch in batches:
+        for n, weights in zip(batch.column("seen").to_pylist(), batch.column("weights"), strict=True):
+            total, seen = total + np.frombuffer(weights.as_buffer(), np.float32) * float(n), seen + n
+    if seen:
+        yield _learned(seen, total / seen)
+
+
 def _score(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: Model = shared.value
@@ -148,19 +149,15 @@ def _score(shared):
             for chunk in words(batch.column("text")):
                 keys, bounds = tokens(chunk)
                 at, known = _lookup(model, keys)
-                number = np.where(known, model.number[at], -1)
-                wide, narrow = _histories(number, bounds)
-                log = np.empty(len(keys))
+                histories, leaf = _histories(keys, known & model.common[at], bounds), model.leaf(keys)
+                # A word's chance in its last class is its count's share; the counts of rare words are added later.
+                log = -model.classes[-1].ravel()[leaf.astype(np.int64)].astype(np.float64)
                 for a in range(0, len(keys), BATCH):
-                    own = number[a : a + BATCH]
-                    by_class, by_word = _chances(model, own, wide[a : a + BATCH], narrow[a : a + BATCH])
-                    held = own >= 0
-                    chance = by_class[np.arange(len(own)), np.where(held, own // MEMBERS, CLASSES)].astype(np.float64)
-                    chance[held] *= by_word[np.arange(len(by_word)), own[held] % MEMBERS]
-                    log[a : a + BATCH] = np.log10(np.maximum(chance, 1e-30))
+                    own = slice(a, a + BATCH)
+                    for digit, chances, _ in _choices(model, leaf[own], [h[own] for h in histories]):
+                        log[own] += np.log(np.maximum(chances[np.arange(len(digit)), digit], 1e-30))
                 base = np.where(known, counted[at], 0)
-                shared_class = np.where(number < 0, base, 0)
-                sums = [np.add.reduceat(x, bounds[:-1]) for x in (log, base, shared_class, (number < 0).astype(np.int64), known.astype(np.int64))]
+                sums = [np.add.reduceat(x, bounds[:-1]) for x in (log / np.log(10), base, known.astype(np.int64))]
                 rare = np.flatnonzero(~known)
                 cuts = np.searchsorted(rare, bounds).astype(np.int32)
                 lists = pa.ListArray.from_arrays(cuts, pa.array(keys[rare].view(np.int64)))
@@ -169,7 +166,7 @@ def _score(shared):
                 row += chunk.n_rows
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(numbers), rows.column("doc_id"), pa.array(np.diff(bounds)), *map(pa.array, sums), lists],
-                    ["row", "doc_id", "n_tokens", "log", "base", "shared", "n_shared", "n_frequent", "rare"],
+                    ["row", "doc_id", "n_tokens", "log", "base", "n_frequent", "rare"],
                 )
 
     return run
@@ -182,34 +179,35 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(times)], ["word", "times"])
 
 
-def _fit(texts: DataFrame, counts: DataFrame, total: int) -> Model:
+def _classes(counts: DataFrame, distinct: int) -> list[np.ndarray]:
+    """The tree of classes for so many words: the log count of each class, with 0.1 for each word and for an unknown one."""
+    depth = min(max((distinct.bit_length() - 1) // DIGIT, 1), DEPTH)
+    leaf = F.shiftrightunsigned("word", 64 - DIGIT * depth).alias("leaf")
+    found = counts.groupBy(leaf).agg((F.sum("times") + 0.1 * F.count("*")).cast("double").alias("mass")).toArrow()
+    mass = np.full(1 << (DIGIT * depth), 0.1)
+    mass[found["leaf"].to_numpy()] += found["mass"].to_numpy()
+    return [np.log(mass.reshape(1 << (DIGIT * (level + 1)), -1).sum(axis=1)).astype(np.float32).reshape(-1, 1 << DIGIT) for level in range(depth)]
+
+
+def _fit(texts: DataFrame, counts: DataFrame, total: int, distinct: int) -> Model:
     frequent = counts.filter(F.col("times") * FREQUENT >= total).toArrow()
     keys, times = frequent["word"].to_numpy().view(np.uint64), frequent["times"].to_numpy()
     order = np.argsort(keys)
     keys, times = keys[order], times[order]
-    number = np.full(len(keys), -1)
-    top = np.lexsort((keys, -times))[: CLASSES * MEMBERS]
-    number[top] = np.arange(len(top))
-    # The weights that are always on begin at the words' own shares.
-    share = np.full(CLASSES * MEMBERS, 1e-3)
-    share[: len(top)] = np.maximum(times[top], 1e-3)
-    share = share.reshape(CLASSES, MEMBERS)
-    by_class = np.zeros((CLASS_TABLE + 1, CLASSES + 1), np.float32)
-    by_class[-1] = np.log(np.append(share.sum(axis=1), max(total - times[top].sum(), 1)))
-    by_word = np.zeros((WORD_TABLE + 1, CLASSES, MEMBERS), np.float32)
-    by_word[-1] = np.log(share)
-    model = Model(keys, times, number, by_class, by_word)
-    context = texts.sparkSession.sparkContext
+    common = np.zeros(len(keys), bool)
+    common[np.lexsort((keys, -times))[:COMMON]] = True
+    model = Model(keys, times, common, _classes(counts, distinct), np.zeros((TABLE, 1 << DIGIT), np.float32))
+    tasks, schema = max(total // TOKENS, 8), "seen long, weights binary"
     part = max(texts.count() // EXAMPLES, 1)
-    sample = cut_lineage(texts.filter(F.pmod(F.xxhash64("text"), F.lit(part)) == 0).select("text").repartition(TASKS, F.xxhash64("text")))
-    for _ in range(ROUNDS):
-        learned = sample.mapInArrow(_learn(context.broadcast(model)), "seen long, weights binary").filter("seen > 0").toLocalIterator()
-        mean, seen = 0.0, 0
-        for row in learned:
-            mean, seen = mean + np.frombuffer(row.weights, np.float32) * float(row.seen), seen + row.seen
-        if seen:
-            model.load((mean / seen).astype(np.float32))
-    return model
+    texts = texts.filter(F.pmod(F.xxhash64("text"), F.lit(part)) == 0)
+    learned = texts.coalesce(tasks).mapInArrow(_learn(texts.sparkSession.sparkContext.broadcast(model)), schema)
+    while tasks > FAN:
+        tasks = -(-tasks // FAN)
+        learned = learned.repartition(tasks).mapInArrow(_average, schema)
+    mean, seen = 0.0, 0
+    for row in learned.toLocalIterator():
+        mean, seen = mean + np.frombuffer(row.weights, np.float32) * float(row.seen), seen + row.seen
+    return replace(model, weights=(mean / seen).astype(np.float32).reshape(model.weights.shape)) if seen else model
 
 
 def score_likelihood(docs: DataFrame, trains: Column) -> DataFrame:
@@ -228,23 +226,21 @@ def score_likelihood(docs: DataFrame, trains: Column) -> DataFrame:
     total, distinct = facts.total, facts.distinct
     if not total:  # nothing to learn from: every token is unknown
         counts = docs.sparkSession.createDataFrame([(int(np.uint64(END).view(np.int64)), 0)], "word long, times long")
-    model = _fit(texts, counts, total)
+    model = _fit(texts, counts, total, distinct)
     scored = cut_lineage(
         rows.select("doc_id", "text").mapInArrow(
             _score(docs.sparkSession.sparkContext.broadcast(model)),
-            "row long, doc_id long, n_tokens long, log double, base double, shared double, n_shared long, n_frequent long, rare array<long>",
+            "row long, doc_id long, n_tokens long, log double, base double, n_frequent long, rare array<long>",
         )
     )
     seldom = counts.filter(F.col("times") * FREQUENT < total)
     rare = scored.select("row", F.explode("rare").alias("word")).join(seldom, "word", "left")
     rare = rare.groupBy("row").agg(F.sum(F.log10(F.coalesce("times", F.lit(0)) + 0.1)).alias("rare_base"), F.count("times").alias("rare_known"))
-    top = model.counts[model.number >= 0]
     everything = total + 0.1 * (distinct + 1)
-    in_shared = float(total - top.sum() + 0.1 * max(distinct - len(top) + 1, 1))
     added = F.coalesce("rare_base", F.lit(0.0))
     return scored.drop("rare").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_frequent") * int(total > 0) + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + added - F.col("n_tokens") * float(np.log10(everything))).alias("base_score"),
-        (F.col("log") + F.col("shared") + added - F.col("n_shared") * float(np.log10(in_shared))).alias("score"),
+        (F.col("log") + F.col("base") + added).alias("score"),
     )
