@@ -6,8 +6,9 @@ chance of a word is the product of the choices on its way; in a last class that
 holds several, their counts decide.  Each choice is a softmax over the classes' counts and
 weights of hashed features: the last word, and the latest two common ones before.
 
-Counts cover all training texts.  The weights are trained on a bounded sample: each
-task follows the gradient on its texts, and the tasks' weights are averaged.
+Counts and weights cover all training texts.  Each task follows the gradient on its
+texts, in a number of tasks that grows with the texts, and the tasks' weights are
+averaged in a tree.
 
 Frequent words' counts, a bounded number, travel to every task.  Only the rest is
 joined with its counts, and no word of that is frequent enough to burden one task.
@@ -39,8 +40,6 @@ TABLE = 1 << 16
 #: Tokens that a task learns from at least, where there are many, and models averaged by one task.
 TOKENS, FAN = 1_000_000, 16
 BATCH, RATE = 8192, 0.1
-#: About so many texts train the weights.
-EXAMPLES = 3000
 _NODE, _ROW = seeds(2, 41)
 
 
@@ -198,8 +197,6 @@ def _fit(texts: DataFrame, counts: DataFrame, total: int, distinct: int) -> Mode
     common[np.lexsort((keys, -times))[:COMMON]] = True
     model = Model(keys, times, common, _classes(counts, distinct), np.zeros((TABLE, 1 << DIGIT), np.float32))
     tasks, schema = max(total // TOKENS, 8), "seen long, weights binary"
-    part = max(texts.count() // EXAMPLES, 1)
-    texts = texts.filter(F.pmod(F.xxhash64("text"), F.lit(part)) == 0)
     learned = texts.coalesce(tasks).mapInArrow(_learn(texts.sparkSession.sparkContext.broadcast(model)), schema)
     while tasks > FAN:
         tasks = -(-tasks // FAN)

@@ -92,6 +92,17 @@ def test_likelihoods(spark, odd_docs):
     assert likelihood.score_likelihood(table, F.lit(False)).count() == table.count()
 
 
+def test_likelihood_learns_the_contexts_of_all_words_from_all_texts(spark):
+    # 4,000 equally frequent words in fixed pairs: the first of a pair tells the second.
+    rng = np.random.default_rng(3)
+    rows = [(i, " ".join(f"first{k} second{k}" for k in rng.integers(0, 2000, 60))) for i in range(6000)]
+    swapped = [(-1 - i, " ".join(f"first{k} second{(k + 7) % 2000}" for k in rng.integers(0, 2000, 60))) for i in range(50)]
+    docs = spark.createDataFrame(rows + swapped, "doc_id long, text string")
+    found = likelihood.score_likelihood(docs, F.col("doc_id") >= 50).filter("doc_id < 50").collect()
+    gain = {side: np.mean([r.score - r.base_score for r in found if (r.doc_id < 0) == side]) for side in (False, True)}
+    assert gain[False] > gain[True] + 5
+
+
 def test_main_texts(spark):
     article = "<article><h1>Head &amp; line</h1><p>One  <b>two</b><br>three<p>Four<div class=ad>Buy</div></article>"
     rows = [(i, "u", f"<nav><a href=/>Home</a></nav><script>'<p>no</p>'</script>{article}<footer>(c)</footer>") for i in range(20)]
