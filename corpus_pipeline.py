@@ -33,8 +33,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Passages of 400 bytes that occur more than once go from the texts; texts that this empties go whole."""
-    cut = remove_repeats(docs, whole_characters=True)
+    """Passages of over 50 words, or of 400 bytes, that occur more than once go from the texts; texts that this empties go whole."""
+    cut = remove_repeats(docs, whole_characters=True, words=51)
     text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
     stays = cut.filter((F.col("n_removed") == 0) | F.col("kept").cast("string").rlike(r"\S"))
     return stays.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)

@@ -205,7 +205,24 @@ def _cut_out(text: bytes, spans: list[tuple[int, int]], whole_characters: bool)
     return removed, count, b"".join(kept)
 
 
-def _cut_batches(whole_characters: bool):
+def _whole_words(text: bytes, low: int, high: int) -> int:
+    """Words of ``text`` that lie whole between two places."""
+    split = sum(0 < at < len(text) and not text[at - 1 : at].isspace() and not text[at : at + 1].isspace() for at in (low, high))
+    return len(text[low:high].split()) - split
+
+
+def _long_spans(text: bytes, spans: list[tuple[int, int]], length: int, words: int) -> list[tuple[int, int]]:
+    """The joined spans that have ``length`` bytes or ``words`` whole words."""
+    joined: list[tuple[int, int]] = []
+    for low, high in sorted(spans):
+        if joined and low <= joined[-1][1]:
+            joined[-1] = (joined[-1][0], max(joined[-1][1], high))
+        else:
+            joined.append((low, high))
+    return [(low, high) for low, high in joined if high - low >= length or _whole_words(text, low, high) >= words]
+
+
+def _cut_batches(whole_characters: bool, length: int, words: int | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
@@ -214,6 +231,8 @@ def _cut_batches(whole_characters: bool):
                 out = []
                 for text, copied, spans in zip(texts, rows.column("copied").to_pylist(), rows.column("spans").to_pylist(), strict=True):
                     found = [(0, len(text))] if copied else [(s["low"], s["high"]) for s in spans or ()]
+                    if words and found:
+                        found = _long_spans(text, found, length, words)
                     out.append((len(text), *(_cut_out(text, found, whole_characters) if found else (0, 0, text))))
                 size, removed, count, kept = zip(*out, strict=True)
                 yield pa.RecordBatch.from_arrays(
@@ -265,7 +284,7 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     )
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, whole_characters: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, whole_characters: bool = False, words: int | None = None) -> DataFrame:
     """``docs`` (doc_id, text and any more) without the bytes that repeated strings cover.
 
     Adds ``n_bytes, n_removed, n_spans`` and ``kept``, the remaining UTF-8 bytes
@@ -274,12 +293,15 @@ def remove_repeats(docs: DataFrame, length: int = 400, whole_characters: bool =
     texts that exist twice and have ``length`` bytes are emptied.  Null is an
     empty text.  Rows that repeat a doc_id are documents of their own.  With
     ``whole_characters``, bytes left of characters that a cut has split go too.
+    With ``words``, repeated passages of so many words go too, however short the words are.
     """
-    spans = cut_lineage(repeated_spans(docs, length)).select("text_key", "spans", F.isnull("spans").alias("copied"))
+    # So many words have at least one byte each and blanks between.
+    shortest = max(min(length, 2 * words - 1), ANCHOR) if words else length
+    spans = cut_lineage(repeated_spans(docs, shortest)).select("text_key", "spans", F.isnull("spans").alias("copied"))
     docs = docs.withColumn("text", F.col("text").cast("string"))
     rows = docs.select(F.struct("*").alias("row"), F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("text_key"))
     cut = rows.join(spans, "text_key", "left").select("row", "copied", "spans").mapInArrow(
-        _cut_batches(whole_characters), T.StructType([T.StructField("row", docs.schema), *_ADDED])
+        _cut_batches(whole_characters, length, words), T.StructType([T.StructField("row", docs.schema), *_ADDED])
     )
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name not in _ADDED.names]
     return cut.select(*kept, *_ADDED.names)

@@ -2,6 +2,7 @@ import hashlib
 
 import pytest
 
+import corpus_pipeline
 from daytide.llm import repeats
 
 
@@ -39,3 +40,14 @@ def test_removed_bytes_match_a_search_of_all_strings(spark, prose, odd_docs, mon
 
 def test_no_rows(spark, odd_docs):
     assert repeats.remove_repeats(odd_docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("word", ["{}", "w{}"])
+def test_the_pipeline_cuts_shared_passages_of_over_50_words(spark, prose, word):
+    signs = [chr(c) for c in range(33, 127) if not chr(c).isupper()]
+    passage, fifty = " ".join(word.format(c) for c in signs[:51]), " ".join(f"v{c}" for c in signs[:50])
+    texts = [f"{prose(80, i)} {shared} {prose(80, 10 + i)}" for i, shared in enumerate([passage, passage, fifty, fifty])]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert passage not in kept[0] and passage not in kept[1] and kept[0].startswith(prose(80, 0))
+    assert all(kept[i] == texts[i] for i in (2, 3))
