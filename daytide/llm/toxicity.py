@@ -21,27 +21,54 @@ from pyspark.sql import functions as F
 
 from daytide.llm.text import PUNCTUATION, Words, mix, seeds, words
 
-#: The most labelled rows that are indexed, and the most words.
-EXAMPLES, TERMS = 6000, 512
+#: The most clean and the most toxic examples that are indexed.
+EXAMPLES = (4000, 2000)
 BLOCK, NEIGHBOURS = 64, 15
 #: Bytes of the word beginnings that are terms of their own.
 STEMS = (4, 6)
-#: A word tells the labels apart if Pearson's statistic is at least this (one in a million by chance)
-#: the share of toxic examples with it is at least so many times the usual one, or as many times less,
-#: and it occurs in 5 examples and in this part of all; fewer may be copies of one text.
-TELLING, LIFT, USED = 24, 4, 1 / 300
+#: A word tells the labels apart if Pearson's statistic is at least this (one in a million by chance),
+#: its share among the examples of one label is at least so many times that among the other's,
+#: and it occurs in so many examples.
+TELLING, LIFT, USED = 24, 6, 5
+
+
+@dataclass
+class Postings:
+    """Weights of words in examples, by word and then example; blocks of examples lie together."""
+
+    starts: np.ndarray  # words by blocks and an end: where their entries begin
+    examples: np.ndarray
+    values: np.ndarray
+    size: int  # number of examples
+
+    def __getitem__(self, terms: np.ndarray) -> np.ndarray:
+        """The weights of some words in all examples."""
+        rows = np.zeros((len(terms), self.size), np.float32)
+        for row, term in zip(rows, terms, strict=True):
+            own = slice(self.starts[term, 0], self.starts[term, -1])
+            row[self.examples[own]] = self.values[own]
+        return rows
+
+    def scores(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """The products of a text's weights with those of each example of some blocks."""
+        first = self.starts[terms[:, None], blocks].ravel()
+        size = self.starts[terms[:, None], blocks + 1].ravel() - first
+        at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+        place = np.repeat(np.tile(np.arange(len(blocks)), len(terms)), size) * BLOCK + self.examples[at] % BLOCK
+        return np.bincount(place, weights=self.values[at] * np.repeat(np.repeat(weights, len(blocks)), size), minlength=len(blocks) * BLOCK)
 
 
 @dataclass
 class Index:
     terms: np.ndarray
     idf: np.ndarray
-    weights: np.ndarray  # words by examples
+    weights: Postings
     peaks: np.ndarray  # words by blocks
     toxic: np.ndarray
     ids: np.ndarray
-    prior: float  # share of toxic examples
-    bare: float  # the same among examples without any of the words
+    stands_for: np.ndarray  # how many labelled texts each example stands for
+    prior: float  # share of toxic ones among the labelled texts
+    bare: float  # the same among those without any of the words
 
 
 def _terms(chunk: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +92,8 @@ def _counts(row: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return row[new], key[new], np.diff(np.append(new, len(row)))
 
 
-def build_index(ids: list[int], texts: list[str | None], toxic: list[int]) -> Index:
+def build_index(ids: list[int], texts: list[str | None], toxic: list[int], labelled: tuple[int, int] | None = None) -> Index:
+    """The index of the examples, which were drawn from so many ``labelled`` clean and toxic texts."""
     found = []
     for chunk in words(pa.array(texts, pa.string()), PUNCTUATION):
         row, key, times = _counts(*_terms(chunk))
@@ -75,28 +103,45 @@ def build_index(ids: list[int], texts: list[str | None], toxic: list[int]) -> In
     keys, term = np.unique(key.astype(np.uint64), return_inverse=True)
     having = np.bincount(term, minlength=len(keys))
     bad = np.bincount(term, weights=label[row.astype(int)], minlength=len(keys))
-    expected = having * label.mean() if len(label) else bad
-    spread = np.maximum(expected * (1 - having / n) * (1 - (label.mean() if len(label) else 0)), 1e-9)
-    lifted = (bad >= LIFT * expected) | (bad * LIFT <= expected)
-    statistic = np.where((having >= max(5, USED * n)) & lifted, (bad - expected) ** 2 / spread, 0)
-    chosen = np.sort(np.argsort(-statistic, kind="stable")[:TERMS])
-    chosen = chosen[statistic[chosen] > TELLING]
+    drawn = np.maximum(np.bincount(label, minlength=2), 1)
+    share = drawn[1] / n
+    stands_for = (np.array(labelled) / drawn if labelled else np.ones(2))[label.astype(int)]
+    expected = having * share
+    spread = np.maximum(expected * (1 - having / n) * (1 - share), 1e-9)
+    in_toxic, in_clean = bad / drawn[1], (having - bad) / drawn[0]
+    lifted = (in_toxic >= LIFT * in_clean) | (in_clean >= LIFT * in_toxic)
+    chosen = np.flatnonzero((having >= USED) & lifted & ((bad - expected) ** 2 / spread > TELLING))
     place = np.full(len(keys), -1)
     place[chosen] = np.arange(len(chosen))
     known = place[term] >= 0
     term, row, times = place[term][known], row[known].astype(int), times[known]
     idf = np.log1p(n / having[chosen])
-    weights = np.zeros((len(chosen), len(ids)), np.float32)
-    weights[term, row] = (1 + np.log(times)) * idf[term]
-    length = np.sqrt((weights**2).sum(axis=0))
-    bare = label[length == 0]
-    used = np.flatnonzero(length)
+    weights = (1 + np.log(times)) * idf[term]
+    length = np.sqrt(np.bincount(row, weights=weights**2, minlength=len(ids)))
     # Examples of the same leading word lie in one block, which keeps the largest weights of the others low.
-    used = used[np.argsort(weights[:, used].argmax(axis=0), kind="stable")] if len(used) else used
-    weights = weights[:, used] / length[used]
-    peaks = np.maximum.reduceat(weights, np.arange(0, len(used), BLOCK), axis=1) if len(used) else weights
-    prior = float(label.mean()) if len(label) else 0.0
-    return Index(keys[chosen], idf, weights, peaks, label[used], np.array(ids, np.int64)[used], prior, float(bare.mean()) if len(bare) else prior)
+    leading = np.full(len(ids), -1)
+    order = np.argsort(weights, kind="stable")
+    leading[row[order]] = term[order]
+    used = np.flatnonzero(length)
+    used = used[np.argsort(leading[used], kind="stable")]
+    example = np.zeros(len(ids), np.int64)
+    example[used] = np.arange(len(used))
+    order = np.lexsort((example[row], term))
+    values, term, example = (weights / length[row])[order].astype(np.float32), term[order], example[row][order]
+    blocks = -(-len(used) // BLOCK)
+    peaks = np.zeros((len(chosen), blocks), np.float32)
+    np.maximum.at(peaks, (term, example // BLOCK), values)
+    starts = np.searchsorted(term * (blocks + 1) + example // BLOCK, np.arange(len(chosen) * (blocks + 1))).reshape(len(chosen), blocks + 1)
+
+    def toxic_share(some: np.ndarray) -> float:
+        return float(np.average(label[some], weights=stands_for[some]))
+
+    prior = toxic_share(np.arange(len(ids))) if len(ids) else 0.0
+    bare = np.flatnonzero(length == 0)
+    return Index(
+        keys[chosen], idf, Postings(starts, example, values, len(used)), peaks, label[used], np.array(ids, np.int64)[used],
+        stands_for[used], prior, toxic_share(bare) if len(bare) else prior,
+    )
 
 
 def neighbours(index: Index, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
@@ -108,10 +153,8 @@ def neighbours(index: Index, terms: np.ndarray, weights: np.ndarray, k: int = NE
         blocks = order[first : first + step]
         if len(scores) >= k and bounds[blocks[0]] <= scores[k - 1]:
             break
-        at = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-        at = at[at < index.weights.shape[1]]
-        places = np.concatenate([places, at])
-        scores = np.concatenate([scores, weights @ index.weights[np.ix_(terms, at)]])
+        places = np.concatenate([places, (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()])
+        scores = np.concatenate([scores, index.weights.scores(terms, weights, blocks)])
         best = np.lexsort((places, -scores))[:k]
         places, scores = places[best], scores[best]
     near = scores > 0
@@ -135,7 +178,9 @@ def _score(shared):
                     for i in np.flatnonzero(np.diff(bounds)):
                         own = slice(bounds[i], bounds[i + 1])
                         places, near = neighbours(index, term[own], weight[own] / np.sqrt((weight[own] ** 2).sum()))
-                        score[i] = (near @ index.toxic[places] + index.prior) / (near.sum() + 1)
+                        votes = near * index.stands_for[places]
+                        share = votes @ index.toxic[places] / votes.sum() if len(near) else 0
+                        score[i] = (near.sum() * share + index.prior) / (near.sum() + 1)
                         evidence[i] = index.ids[places[:3]].tolist()
                 ids = batch.column("doc_id").slice(first, n)
                 yield pa.RecordBatch.from_arrays([ids, pa.array(score), pa.array(evidence, pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
@@ -147,17 +192,20 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, score, evidence) for every row of ``docs`` (doc_id, text).
 
     ``labels`` (doc_id, toxic 0/1) names examples among ``docs``; at most
-    `EXAMPLES` of them, by hash, are learned from.  ``score`` lies between 0 and
+    `EXAMPLES` different texts of each label, by hash, are learned from.  ``score`` lies between 0 and
     1; ``evidence`` holds the nearest examples' doc_ids.  Texts without a telling
     word, null and empty ones too, get the share of toxic ones among such
     examples.  An example with two labels counts as toxic.
     """
-    chosen = (
+    known = (
         labels.filter("doc_id is not null and toxic is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-        .agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES)
+        .agg((F.max("toxic") > 0).cast("int").alias("toxic"))
     )
+    labelled = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
+    clean, toxic = (known.filter(F.col("toxic") == x).orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES[x]) for x in (0, 1))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    rows = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic"))
-    examples = rows.orderBy("doc_id").toArrow()
-    index = build_index(*(examples[c].to_pylist() for c in ("doc_id", "text", "toxic")))
+    rows = texts.join(F.broadcast(clean.union(toxic)), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic"))
+    # Copies count once, or all words of a text that is often copied would tell.
+    examples = rows.groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id")).orderBy("doc_id").toArrow()
+    index = build_index(*(examples[c].to_pylist() for c in ("doc_id", "text", "toxic")), (labelled.get(0, 0), labelled.get(1, 0)))
     return texts.mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(index)), "doc_id long, score double, evidence array<long>")

@@ -60,6 +60,26 @@ def test_toxic_texts_are_found(spark, prose, odd_docs):
     assert toxicity.score_toxicity(table, docs.limit(0)).count() == table.count()
 
 
+def test_rare_toxic_words_are_found(spark, prose):
+    # Made-up insults in 0.3 % of the texts.
+    rows = [(i, prose(20, i) + (" blorfed" if i % 300 == 0 else ""), int(i % 300 == 0)) for i in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity.score_toxicity(docs.select("doc_id", "text"), docs.filter("doc_id >= 900")).filter("doc_id < 900").collect()
+    assert {r.doc_id for r in found if r.score >= 0.3} == {0, 300, 600}
+
+
+def test_block_search_of_telling_words_is_exact():
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"{'bad' if i % 2 else 'good'}{k}" for k in rng.integers(0, 30, 6)) for i in range(900)]
+    index = toxicity.build_index(list(range(900)), texts, [i % 2 for i in range(900)])
+    assert len(index.terms) > 50
+    for _ in range(50):
+        terms = np.sort(rng.choice(len(index.terms), 5, replace=False))
+        weights = rng.uniform(size=5)
+        scores = toxicity.neighbours(index, terms, weights)[1]
+        assert len(scores) == toxicity.NEIGHBOURS and np.allclose(scores, np.sort(weights @ index.weights[terms])[::-1][: len(scores)])
+
+
 def test_block_search_is_exact():
     rng = np.random.default_rng(1)
     texts = [" ".join(rng.choice(["bad", "sad", "mad", "good", "nice", "fine"], 6, p=[0.3, 0.15, 0.05, 0.2, 0.2, 0.1][:: 1 if i % 2 else -1])) for i in range(900)]
