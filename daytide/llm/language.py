@@ -13,13 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytide.llm.text import PUNCTUATION, Words, mix, seeds, words
 
-#: The most texts that the model is trained on; it reads them whole.
-EXAMPLES = 1500
+#: The most texts of each language that the model is trained on; it reads them whole.
+EXAMPLES = 400
 TABLE, EPOCHS, RATE = 1 << 16, 4, 0.5
 #: Words in a training sequence; longer texts give several.
 SEQUENCE = 64
@@ -142,13 +142,20 @@ def _predict(shared):
 def identify_languages(docs: DataFrame, examples: DataFrame) -> DataFrame:
     """(doc_id, lang_pred, score, shares) for every row of ``docs`` (doc_id, text).
 
-    ``examples`` (text, lang) teaches the model; at most `EXAMPLES` of them, by
-    hash of the text, are used.  ``shares`` is the part of the text in each
+    ``examples`` (text, lang) teaches the model; at most `EXAMPLES` different
+    texts of each language, by hash, are used.  ``shares`` is the part of the text in each
     language in alphabetical order, ``score`` the largest of them.  Null texts and
     texts without a letter are ``und`` with score 0, and so are all if there is no example.
     """
     known = examples.filter("lang is not null and text is not null").select(F.col("text").cast("string"), F.col("lang").cast("string"))
-    chosen = known.orderBy(F.xxhash64("text"), "lang").limit(EXAMPLES).toArrow()
+    known = known.withColumn("key", F.xxhash64("text"))
+    keys = known.select("lang", "key").distinct()
+    # Keys are evenly spread, so the first ones of a language lie below a limit that its number of texts gives.
+    sizes = F.broadcast(keys.groupBy("lang").agg(F.count("*").alias("texts")))
+    low = keys.join(sizes, "lang").filter((F.col("key") / 2.0**64 + 0.5) * F.col("texts") <= 2 * EXAMPLES)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    keys = low.withColumn("place", place).filter(F.col("place") <= EXAMPLES).select("lang", "key")
+    chosen = known.join(F.broadcast(keys), ["lang", "key"]).distinct().orderBy("key", "lang").toArrow()
     model = train(chosen["text"].to_pylist(), chosen["lang"].to_pylist())
     lettered = F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False))
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), lettered.alias("lettered"))

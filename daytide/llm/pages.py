@@ -244,9 +244,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     A page without main text, a null one too, has an empty text.  White space
     inside a block is one space; blocks are joined by an empty line.  At most
-    `EXAMPLES` pages, by hash, are learned from.
+    `EXAMPLES` different pages, by hash, are learned from.
     """
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-    sample = rows.select("html").filter("html is not null").orderBy(F.xxhash64("html")).limit(EXAMPLES).toArrow()["html"].to_pylist()
+    known = rows.filter("html is not null").select("html", F.xxhash64("html").alias("key"))
+    keys = known.select("key").distinct().orderBy("key").limit(EXAMPLES)
+    sample = known.join(F.broadcast(keys), "key").distinct().orderBy("key").toArrow()["html"].to_pylist()
     model = pages.sparkSession.sparkContext.broadcast(train(sample))
     return rows.mapInArrow(_extract(model), "page_id long, url string, text string").withColumn("n_chars", F.length("text").cast("long"))

@@ -33,6 +33,24 @@ def test_languages_of_texts_and_of_switched_words(spark, odd_docs):
     assert {r.lang_pred for r in language.identify_languages(mixed, examples.limit(0)).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_beside_many_copies(spark, monkeypatch):
+    monkeypatch.setattr(language, "EXAMPLES", 20)
+    rows = [(_text("aa", 40, i % 300), "aa") for i in range(3000)] + [(_text("bb", 40, 1), "bb")] * 3000 + [(_text(x, 40, 50 + i), x) for i in range(20) for x in ("bb", "cc")]
+    docs = spark.createDataFrame([(i, _text(x, 30, 900 + i)) for i, x in enumerate(list(SOUNDS) * 10)], "doc_id long, text string")
+    found = language.identify_languages(docs, spark.createDataFrame(rows, "text string, lang string")).collect()
+    assert np.mean([r.lang_pred == list(SOUNDS)[r.doc_id % 3] for r in found]) > 0.95
+
+
+def test_copied_pages_are_learned_from_once(spark, monkeypatch):
+    monkeypatch.setattr(pages, "EXAMPLES", 5)
+    learned = []
+    train = pages.train
+    monkeypatch.setattr(pages, "train", lambda sample: learned.extend(sample) or train(sample))
+    rows = [(i, "u", f"<article><p>{max(i - 40, 0)}</article>") for i in range(50)]
+    pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert len(learned) == len(set(learned)) == 5
+
+
 def test_forward_backward_sums_over_all_paths():
     rng = np.random.default_rng(0)
     scores, moves = rng.normal(size=(4, 2)), rng.normal(size=(2, 2))
