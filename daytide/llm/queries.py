@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daytide.llm.bpe import decode_texts, encode_texts, read_tokenizer
+from daytide.llm.centroids import cluster
 from daytide.llm.decontaminate import find_leaks
 from daytide.llm.language import identify_languages
 from daytide.llm.likelihood import score_likelihood
+from daytide.llm.merkle import manifest, proof_digest
 from daytide.llm.minhash import near_duplicates
 from daytide.llm.neighbours import nearest
 from daytide.llm.packing import pack, read_ranks
@@ -72,3 +75,26 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each web page without what surrounds it."""
     return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to, to compare tokenizers by."""
+    file = read_tokenizer()
+    read = decode_texts(encode_texts(read_table(spark, folder, "documents"), file), file)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return read.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    )
+
+
+def manifest_digests(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each document's place in a Merkle tree over ``docs``, and whether ``copy`` still holds it unchanged."""
+    proofs = manifest(docs, copy).withColumn("proof_sha256", proof_digest(F.col("path")))
+    return proofs.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each vector among 40, to balance or thin out a corpus by topic."""
+    found = cluster(read_table(spark, folder, "embeddings"), size=64, k=40, rounds=5)
+    centroid = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(centroid, 256).alias("centroid_sha256"))
