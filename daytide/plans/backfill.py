@@ -13,6 +13,7 @@ for, are separate objects with a write each.
 from __future__ import annotations
 
 import dataclasses
+import warnings
 from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from daytide.functions.dates import day_key, day_range, parse_day
 from daytide.functions.names import MATERIALIZATION_PREFIX, materialization_name
 from daytide.operators.slicing import project, slice_days
-from daytide.store.daystore import MATERIALIZED, DayStore
+from daytide.plans.lifecycle import parallel_map
+from daytide.store.daystore import CUMULATIVE, MATERIALIZED, DayStore
 from daytide.store.materialize import materialize
 from daytide.store.views import range_view
 
@@ -68,8 +70,9 @@ def block_views_and_copies(
     (``rfl_<view>``), each only if absent.
 
     Returns ``block_no, dataset, view, view_created, copy, copy_rows`` with
-    ``copy_rows`` -1 when the copy already existed.  Each copy is one write
-    of a pruned scan of the source.
+    ``copy_rows`` -1 when the copy already existed, and null when it could not be
+    made: that only warns, as the block's rows come from the source.  Each copy is one
+    write of a pruned scan of the source.
     """
     out = []
     for i, b in enumerate(blocks, 1):
@@ -84,7 +87,11 @@ def block_views_and_copies(
                 days[0], days[-1], store.key, (limits or {}).get(dataset, 0),
             )
             copy = f"{MATERIALIZATION_PREFIX}{view}"
-            n = materialize(store, copy, store.spark.table(store.name(view)), dataset=dataset, replace=False)
+            try:
+                n = materialize(store, copy, store.spark.table(store.name(view)), dataset=dataset, replace=False)
+            except Exception as exc:
+                warnings.warn(f"{copy} is not ready: {exc}", stacklevel=2)
+                n = None
             out.append((i, dataset, view, created, copy, n))
     return store.spark.createDataFrame(
         out, "block_no int, dataset string, view string, view_created boolean, copy string, copy_rows bigint"
@@ -112,7 +119,7 @@ def backfill_append(
     if with_views:
         for r in block_views_and_copies(store, sources, blocks, columns).collect():
             detail = f"{r['view']} ({'created' if r['view_created'] else 'kept'}), {r['copy']} " + (
-                "(kept)" if r["copy_rows"] < 0 else f"({r['copy_rows']} rows)"
+                "(not ready)" if r["copy_rows"] is None else "(kept)" if r["copy_rows"] < 0 else f"({r['copy_rows']} rows)"
             )
             outcomes.append((r["block_no"], r["dataset"], "viewed", detail))
     for dataset, days in sorted(picks.items()):
@@ -130,6 +137,53 @@ def backfill_append(
     return spark.createDataFrame(outcomes, "block_no int, dataset string, outcome string, detail string")
 
 
+def resumable_backfill(
+    store: DayStore, run: str, sources: dict[str, str], blocks: list[Block], columns: dict[str, list[str] | None] | None = None
+) -> DataFrame:
+    """Append every block's days to each dataset's cumulative table, block by block.
+
+    ``run`` names the run.  Calling again with the same name goes on where a stopped
+    run ended: blocks in the run log are left alone, and one that was stopped
+    halfway is replaced as a whole, so no row is lost or doubled.  A new name appends
+    everything again.  A dataset that fails is logged with the cause, and the others
+    go on.  Returns ``block_no, dataset, outcome, detail`` with outcome ``appended``,
+    ``failed`` or ``skipped`` (a block without a start or without tables).
+    """
+    _, skipped = block_outcomes(blocks)
+    entries = store.run_log().where((F.col("tier") == CUMULATIVE) & (F.col("action") == "append"))
+    done = {(r["dataset"], r["detail"]) for r in entries.select("dataset", "detail").collect()}
+    left_out = {i for i, _ in skipped}
+    valid = [(i, b) for i, b in enumerate(blocks, 1) if i not in left_out]
+
+    def run_dataset(dataset: str) -> list[tuple]:
+        outcomes = []
+        for i, block in valid:
+            if dataset not in {t.lower() for t in block.tables}:
+                continue
+            token = f"{run}-{i}"
+            if (dataset, token) in done:
+                outcomes.append((i, dataset, "appended", "earlier"))
+                continue
+            entry = {"dataset": dataset, "tier": CUMULATIVE, "detail": token}
+            try:
+                if dataset not in sources:
+                    raise LookupError(f"{dataset} has no source")
+                rows = slice_days(store.spark.table(sources[dataset]), day_range(block.start, block.end), store.key)
+                n = sum(store.append(dataset, project(rows, (columns or {}).get(dataset)), token=token).values())
+                store.log([entry | {"action": "append", "n_rows": n}])
+                outcomes.append((i, dataset, "appended", f"{n} rows"))
+            except Exception as exc:
+                store.log([entry | {"action": "failed", "detail": f"{token}: {exc}"}])
+                outcomes.append((i, dataset, "failed", str(exc)))
+        return outcomes
+
+    names = sorted({t.lower() for _, block in valid for t in block.tables})
+    report = [(i, None, "skipped", reason) for i, reason in skipped]
+    for outcomes in parallel_map(run_dataset, names):
+        report += outcomes
+    return store.spark.createDataFrame(report, "block_no int, dataset string, outcome string, detail string")
+
+
 def materialize_missing(
     store: DayStore,
     pairs: DataFrame,

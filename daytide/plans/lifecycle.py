@@ -22,6 +22,7 @@ from daytide.operators import inventory
 from daytide.operators.slicing import limit_per_day, project, slice_days
 from daytide.sources.folders import refresh_days
 from daytide.spec import DatasetSpec, Layout, manifest_entry
+from daytide.store.claims import LEASE_SECONDS
 from daytide.store.daystore import MATERIALIZED, SNAPSHOT, VIEW, DayStore
 from daytide.store.materialize import apply_layout
 from daytide.store.views import presentation_view, semantic_view, slice_view
@@ -29,6 +30,9 @@ from daytide.store.views import presentation_view, semantic_view, slice_view
 # Days each run looks back, the business date included.
 DEFAULT_DAYS_PER_RUN = 3
 
+# Files of replaced days stay this long for readers that have begun.
+REPLACED_SECONDS = 24 * 3600
+
 # Datasets of one run are processed side by side, each in its own driver
 # thread submitting its own Spark jobs; they touch disjoint tables.
 MAX_PARALLEL_DATASETS = 8
@@ -108,6 +112,7 @@ def load_days(
     days: list[int],
     business_key: int | None = None,
     action: str = "load",
+    fingerprints: bool = False,
 ) -> dict[int, int]:
     """One pruned scan of the source for ``days`` and one partitioned write."""
     refresh_days(store.spark, ds.source_table, days, store.key)
@@ -115,7 +120,7 @@ def load_days(
     sliced = project(slice_days(src, days, store.key), ds.columns)
     if ds.spec.row_limit:
         sliced = limit_per_day(sliced, ds.spec.row_limit, store.key)
-    return store.write_days(ds.name, sliced, days, SNAPSHOT, action, business_key)
+    return store.write_days(ds.name, sliced, days, SNAPSHOT, action, business_key, fingerprints)
 
 
 def publish(store: DayStore, ds: Dataset) -> None:
@@ -153,6 +158,7 @@ def expire(store: DayStore, ds: Dataset, anchor: int, business_key: int | None =
         store.spark.sql(f"DROP VIEW IF EXISTS {store.name(f'{ds.name}_{d}')}")
     store.drop_days(ds.name, view_drop, VIEW, business_key)
     store.drop_days(ds.name, snap_drop, SNAPSHOT, business_key)
+    store.drop_replaced(ds.name, SNAPSHOT, REPLACED_SECONDS)
     return {"snapshot": snap_drop, "view": view_drop}
 
 
@@ -208,6 +214,7 @@ def daily_load(
     with_views: bool = True,
     publish_views: bool = True,
     with_materializations: bool = False,
+    lease: float = LEASE_SECONDS,
 ) -> DataFrame:
     """Load the missing days of each dataset, publish, then expire.
 
@@ -215,17 +222,25 @@ def daily_load(
     before it.  Stored days are skipped whatever they hold; an empty day is
     stored (and logged) with 0 rows.  Retention runs once per dataset,
     anchored on the newest requested day, after the views are republished.
+
+    A run claims the days it is about to load, so runs may overlap: a day claimed by
+    another run is left to it (``claimed``).  The claims of a run that dies lapse
+    ``lease`` seconds after they were made; no load may take longer.
     Returns the decisions taken: ``dataset, tbl_dt, action, n_rows``.
     """
     bday = business_day(now)
     bkey = day_key(bday)
     requested = sorted({day_key(d) for d in days} if days else last_days(bday, n_days), reverse=True)
     anchor = max(requested)
+    claims = store.claims(lease)
+
     def run_one(ds: Dataset) -> list[tuple]:
-        rows = []
+        missing = set(requested) - store.stored_day_keys(ds.name, SNAPSHOT)
+        won = claims.take(f"{ds.name}_{d}" for d in missing) if missing else set()
+        # Another run may have stored a day before this one claimed it.
         stored = store.stored_day_keys(ds.name, SNAPSHOT)
-        pending = [d for d in requested if d not in stored]
-        rows += [(ds.name, d, "skipped", None) for d in requested if d in stored]
+        pending = [d for d in requested if d not in stored and f"{ds.name}_{d}" in won]
+        rows = [(ds.name, d, "skipped" if d in stored else "claimed", None) for d in requested if d not in pending]
         if pending:
             counts = load_days(store, ds, pending, bkey)
             if with_views:
@@ -240,10 +255,14 @@ def daily_load(
         return rows
 
     report = []
-    with store.batch():
-        store.stored_day_keys("", SNAPSHOT)  # read the log once before the datasets run side by side
-        for rows in parallel_map(run_one, datasets):
-            report += rows
+    try:
+        with store.batch():
+            store.stored_day_keys("", SNAPSHOT)  # read the log once before the datasets run side by side
+            for rows in parallel_map(run_one, datasets):
+                report += rows
+    finally:
+        # Only now are the loads in the log, where other runs look for them.
+        claims.give_back()
     return store.spark.createDataFrame(report, "dataset string, tbl_dt int, action string, n_rows bigint")
 
 
@@ -279,16 +298,17 @@ def daily_plan(store: DayStore, datasets: list[Dataset], now: dt.datetime, n_day
     return requested_rows.unionByName(to_expire.select("dataset", "tier", "tbl_dt", "action", "age"))
 
 
-def force_rebuild(store: DayStore, ds: Dataset, days: list[int], business_key: int | None = None) -> dict[int, int]:
+def force_rebuild(
+    store: DayStore, ds: Dataset, days: list[int], business_key: int | None = None, fingerprints: bool = False
+) -> dict[int, int]:
     """Replace the given days from the current source; other days stay.
 
-    Dynamic partition overwrite rewrites exactly the forced days; a forced
-    day that comes back empty has its old partition dropped.  Forced days
+    Each forced day changes over in one step, so readers find it whole.  Forced days
     that also have a slice view or a materialized copy get those replaced
     too: the view is redefined over the current source and the copy is
     rebuilt from the new snapshot.  Views are republished afterwards.
     """
-    counts = load_days(store, ds, days, business_key, action="rebuild")
+    counts = load_days(store, ds, days, business_key, "rebuild", fingerprints)
     with_view = sorted(set(counts) & store.stored_day_keys(ds.name, VIEW))
     for d in with_view:
         slice_view(

@@ -34,6 +34,37 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, str, int]]:
     return out
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it."""
+    fs, p = _fs(spark, path)
+    fs.create(p, False).close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a text file that appears whole: written under a hidden name, then renamed."""
+    folder, name = path.rsplit("/", 1)
+    fs, hidden = _fs(spark, f"{folder}/_{name}")
+    out = fs.create(hidden, False)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+    if not fs.rename(hidden, _fs(spark, path)[1]):
+        raise FileExistsError(path)
+
+
+def list_times(spark: SparkSession, path: str) -> dict[str, int]:
+    """Names of the files directly in ``path`` with the milliseconds of their last change."""
+    fs, p = _fs(spark, path)
+    return {st.getPath().getName(): int(st.getModificationTime()) for st in fs.listStatus(p) if st.isFile()}
+
+
+def remove_file(spark: SparkSession, path: str) -> None:
+    """Remove one file that the caller has made."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, False)
+
+
 def file_inventory(spark: SparkSession, path: str, suffix: str = ".parquet") -> DataFrame:
     """Parquet files directly in ``path`` whose names end in ``suffix``
     (case-sensitive), with row counts and sizes.

@@ -12,9 +12,8 @@ split and day.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytide.functions.dates import date_to_key, day_key, midnight
@@ -38,7 +37,7 @@ def export_by_day(
     Fails before writing when a requested day already has an output, unless
     ``overwrite`` is set (then only the requested days are replaced).
     Returns one row per calendar day of the range with its row count,
-    zero-row days included; counts are observed during the write.
+    zero-row days included.
     """
     spark = df.sparkSession
     days = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
@@ -54,26 +53,26 @@ def export_by_day(
         .withColumn(EXPORT_PARTITION, date_to_key(F.to_date(F.col(ts))))
         .hint("rebalance", EXPORT_PARTITION)
     )
-    seen = Observation(f"export_{uuid.uuid4().hex[:8]}")
-    counters = [F.count_if(F.col(EXPORT_PARTITION) == day_key(d)).alias(f"d{day_key(d)}") for d in days]
     (
-        out.observe(seen, *counters).write.format("parquet")
+        out.write.format("parquet")
         .mode("overwrite" if overwrite else "append")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(EXPORT_PARTITION)
         .save(out_path)
     )
-    counts = seen.get
+    # Counting what was written reads no column.
+    written = spark.read.schema(out.schema).parquet(out_path).where(F.col(EXPORT_PARTITION).isin([day_key(d) for d in days]))
+    counts = {r[0]: r[1] for r in written.groupBy(EXPORT_PARTITION).count().collect()}
     nothing = spark.createDataFrame([], out.drop(EXPORT_PARTITION).schema)
     for d in days:
-        if not counts.get(f"d{day_key(d)}"):
+        if not counts.get(day_key(d)):
             # A day without rows is exported too, as a file without rows.
             nothing.write.mode("overwrite").parquet(f"{out_path}/{EXPORT_PARTITION}={day_key(d)}")
     return _summary(spark, days, counts, bucket)
 
 
 def _summary(spark: SparkSession, days: list[dt.date], counts: dict, bucket: str) -> DataFrame:
-    rows = [(dt.datetime.combine(d, dt.time()), int(counts.get(f"d{day_key(d)}") or 0)) for d in days]
+    rows = [(dt.datetime.combine(d, dt.time()), counts.get(day_key(d), 0)) for d in days]
     return spark.createDataFrame(rows, f"{bucket} timestamp_ntz, n_rows bigint")
 
 

@@ -4,9 +4,7 @@ Only the day partitions the delivery touches are read and rewritten: the
 stored rows of those days minus the delivered identities, plus the delivered
 records (each identity once).  Stored records that were not delivered stay.
 A record's day is part of its identity's delivery, so a delivered record
-replaces the stored one of the same day.  The merged days are checkpointed
-into the shared folder before the overwrite, because a table cannot be
-overwritten while the same job reads it.
+replaces the stored one of the same day.
 """
 
 from __future__ import annotations
@@ -14,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytide.session import cut_lineage
 from daytide.store.daystore import SNAPSHOT, DayStore
 
 
@@ -34,5 +31,4 @@ def merge_records(
         merged = kept.unionByName(fresh.select(*current.columns))
     else:
         merged = fresh
-    merged = cut_lineage(merged)
     return store.write_days(dataset, merged, days, tier, action="merge")
