@@ -11,6 +11,7 @@ neighbour holds a lower rank; a word of any length thus takes few rounds.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 from collections.abc import Iterator
@@ -24,9 +25,9 @@ from pyspark.sql import functions as F
 #: Contractions, words, numbers and other signs with one space before, then white space.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words kept with their ids, and words looked up at a time.
-CACHED_WORDS, BATCH_WORDS = 300_000, 200_000
+CACHED_WORDS, BATCH_WORDS = 700_000, 400_000
 #: Characters split, and rows encoded, at a time.
-WINDOW, ROWS = 1 << 18, 512
+WINDOW, ROWS = 1 << 18, 1024
 NONE = np.iinfo(np.int32).max
 
 
@@ -174,6 +175,12 @@ class Tokenizer:
         return b"".join([self.tokens.get(i, b"") for i in ids]).decode("utf-8", "replace")
 
 
+@functools.lru_cache(maxsize=1)
+def _tokenizer(file: str) -> Tokenizer:
+    """Kept by each Python process, so that its tasks share the words met before."""
+    return Tokenizer(file)
+
+
 def encode_texts(docs: DataFrame, file: str) -> DataFrame:
     """``doc_id, ids``: the token ids of each row's whole text (doc_id, text), a null one being empty.
 
@@ -181,7 +188,7 @@ def encode_texts(docs: DataFrame, file: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer(file)
+        tokenizer = _tokenizer(file)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 rows = batch.slice(start, ROWS)
@@ -198,7 +205,7 @@ def decode_texts(encoded: DataFrame, file: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with ``text``, read back from the ids; null ids give a null text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer(file)
+        tokenizer = _tokenizer(file)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 rows = batch.slice(start, ROWS)

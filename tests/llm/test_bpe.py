@@ -28,7 +28,7 @@ def _agree(own, library, texts):
 
 
 def test_ids_and_texts_equal_the_library(own, library, prose):
-    odd = ["a <|endoftext|>b<|endoftext|>", "aaaa" * 999, " " * 3000, "it's 's 'll'", "日本語 é", "\n\n a  b \t c", "\x1c  x"]
+    odd = ["a <|endoftext|>b<|endoftext|>", "aaaa" * 999, " " * 3000, "it's 's 'll'", "日本語 é", "\n\n a  b \t c", "\x1c  x", "\0a b \0<|endoftext|>\0", " ", " a", "a ", "a\n b \n\n c"]
     _agree(own, library, [*(t or "" for t in ODD_TEXTS), *odd, prose(800, 1)])
 
 
