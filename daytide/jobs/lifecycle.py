@@ -18,7 +18,7 @@ from daytide.functions.dates import day_range
 from daytide.functions.names import materialization_name
 from daytide.operators.runs import status_of
 from daytide.operators.slicing import project, slice_day_range
-from daytide.plans import backfill, lifecycle, rotation
+from daytide.plans import backfill, lifecycle, rotation, summaries
 from daytide.plans.erasure import erase_records
 from daytide.plans.statements import CONTINUE, STOP, outcomes_frame, run_statements
 from daytide.session import new_run_dir, read_table
@@ -613,8 +613,8 @@ def block_view_backfill(spark: SparkSession, folder: str, blocks: dict[str, back
     """Backfill blocks of days twice through named slice views and stored copies.
 
     Views and copies are made only where absent (one view is there beforehand),
-    while every run appends its rows again.  One row per run, block and dataset;
-    blocks without a start have none.
+    while every run appends its rows again.  One row per run, block and dataset; a
+    skipped block has neither view nor copy.
     """
     store, sources = _store(spark, folder, "block_views", ("switch_cdr", "provisioning_cdr"))
     manifest = read_table(spark, folder, "manifest_columns")
@@ -629,12 +629,14 @@ def block_view_backfill(spark: SparkSession, folder: str, blocks: dict[str, back
         done = []
         for label, block in (blocks or NAMED_BLOCKS).items():
             for r in backfill.block_views_and_copies(store, sources, [block], columns).collect():
-                made = r["copy_rows"] >= 0
+                made = r["copy_rows"] is not None and r["copy_rows"] >= 0
                 if made:
                     copies[r["copy"]] = r["copy_rows"]
-                done.append((run, label, r["dataset"], r["view"], r["view_created"], made, copies[r["copy"]]))
-            backfill.backfill_append(store, sources, [block], columns)
-        totals = {d: store.read(d, "cumulative").count() for d in {row[2] for row in done}}
+                done.append((run, label, r["dataset"], r["view"], r["view_created"], made, copies.get(r["copy"], 0)))
+            outcomes = backfill.backfill_append(store, sources, [block], columns).collect()
+            if any(r["outcome"] == "skipped" for r in outcomes):
+                done += [(run, label, dataset, None, False, False, 0) for dataset in block.tables]
+        totals = {d: store.read(d, "cumulative").count() if store.has_table(d, "cumulative") else 0 for d in {row[2] for row in done}}
         report += [(*row, totals[row[2]]) for row in done]
     return spark.createDataFrame(
         report,
@@ -648,7 +650,8 @@ WITH b AS (SELECT * FROM (VALUES
     ('A', 'switch_cdr', 'switch_cdr_20251113', TRUE, TRUE, 20251113, 20251113),
     ('A', 'provisioning_cdr', 'provisioning_cdr_20251113', FALSE, TRUE, 20251113, 20251113),
     ('B', 'switch_cdr', 'switch_cdr_20251112_20251114', TRUE, TRUE, 20251112, 20251114),
-    ('C', 'switch_cdr', 'switch_cdr_20251113', FALSE, FALSE, 20251113, 20251113)) v(block, dataset, view_name, vm, cm, lo, hi)),
+    ('C', 'switch_cdr', 'switch_cdr_20251113', FALSE, FALSE, 20251113, 20251113),
+    ('D', 'switch_cdr', NULL, FALSE, FALSE, NULL, NULL)) v(block, dataset, view_name, vm, cm, lo, hi)),
 s AS (SELECT 'switch_cdr' AS dataset, tbl_dt FROM switch_cdr UNION ALL SELECT 'provisioning_cdr', tbl_dt FROM provisioning_cdr),
 n AS (SELECT b.*, (SELECT COUNT(*) FROM s WHERE s.dataset = b.dataset AND s.tbl_dt BETWEEN b.lo AND b.hi) AS copy_rows FROM b)
 SELECT CAST(run AS INTEGER) AS run, block, dataset, view_name, vm AND run = 1 AS view_made, cm AND run = 1 AS copy_made, copy_rows,
@@ -656,6 +659,20 @@ SELECT CAST(run AS INTEGER) AS run, block, dataset, view_name, vm AND run = 1 AS
 FROM n, (VALUES (1), (2)) r(run)
 """
 
+
+def subscriber_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimate how many different subscribers each service reached per week,
+    month and overall, from the sketches stored with each day's load."""
+    store, sources = _store(spark, folder, "reach", ("charging_cdr",))
+    days = [r[0] for r in spark.table(sources["charging_cdr"]).select("tbl_dt").distinct().collect()]
+    columns = ["tbl_dt", "servicetypeenrich", "msisdn_key"]
+    ds = lifecycle.Dataset(DatasetSpec("charging_cdr"), sources["charging_cdr"], columns, summaries=(summaries.REACH,))
+    if not days:
+        return summaries.reach_by_period(summaries.subscriber_sketches(spark.table(sources["charging_cdr"])))
+    lifecycle.load_days(store, ds, days)
+    return summaries.reach_by_period(store.read("charging_cdr", summaries.REACH.tier()))
+
+
 # Where each record table holds its subscribers' numbers.
 SUBSCRIBER_COLUMNS = {
     "charging_cdr": ["msisdn_key"],

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from daytide.functions.dates import business_day, day_key, key_date, key_to_date, last_days
 from daytide.operators import inventory
 from daytide.operators.slicing import limit_per_day, project, slice_days
+from daytide.plans.summaries import Summary, update
 from daytide.sources.folders import refresh_days
 from daytide.spec import DatasetSpec, Layout, manifest_entry
 from daytide.store.claims import LEASE_SECONDS
@@ -56,6 +57,7 @@ class Dataset:
     ``columns`` is the slice and snapshot projection (None: every column);
     ``materialized_columns`` and ``layout`` describe its materialized copy,
     which keeps the manifest's columns even when the snapshot keeps all.
+    ``summaries`` are taken of every day that is loaded or rebuilt.
     """
 
     spec: DatasetSpec
@@ -63,6 +65,7 @@ class Dataset:
     columns: list[str] | None
     materialized_columns: list[str] | None = None
     layout: Layout = Layout()
+    summaries: tuple[Summary, ...] = ()
 
     @property
     def name(self) -> str:
@@ -120,7 +123,9 @@ def load_days(
     sliced = project(slice_days(src, days, store.key), ds.columns)
     if ds.spec.row_limit:
         sliced = limit_per_day(sliced, ds.spec.row_limit, store.key)
-    return store.write_days(ds.name, sliced, days, SNAPSHOT, action, business_key, fingerprints)
+    counts = store.write_days(ds.name, sliced, days, SNAPSHOT, action, business_key, fingerprints)
+    update(store, ds.name, days, ds.summaries)
+    return counts
 
 
 def publish(store: DayStore, ds: Dataset) -> None:
