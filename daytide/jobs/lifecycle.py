@@ -19,10 +19,12 @@ from daytide.functions.names import materialization_name
 from daytide.operators.runs import status_of
 from daytide.operators.slicing import project, slice_day_range
 from daytide.plans import backfill, lifecycle, rotation, summaries
+from daytide.plans.access import Subject, access_records, written_time
 from daytide.plans.erasure import erase_records
+from daytide.plans.scripts import run_load_script
 from daytide.plans.statements import CONTINUE, STOP, outcomes_frame, run_statements
 from daytide.session import new_run_dir, read_table
-from daytide.spec import DatasetSpec, all_specs, display_columns, load_active_specs, manifest_layout
+from daytide.spec import DatasetSpec, Layout, all_specs, display_columns, load_active_specs, manifest_layout
 from daytide.store.daystore import MATERIALIZED, VIEW, DayStore, quote
 from daytide.store.export import export_by_day
 from daytide.store.materialize import materialize, read_accelerated
@@ -711,3 +713,70 @@ m AS (SELECT dataset, tbl_dt, x.n IS NOT NULL OR y.n IS NOT NULL AS hit
 SELECT dataset, tbl_dt, COUNT(*) FILTER (WHERE NOT hit) AS n_kept, COUNT(*) FILTER (WHERE hit) AS n_erased
 FROM m GROUP BY dataset, tbl_dt
 """
+
+
+# Which number a record belongs to, what names the record, and when it happened.
+RECORD_SUBJECTS = {
+    "charging_cdr": ("concat(file_name, ':', file_offset)", "original_timestamp_enrich"),
+    "switch_cdr": ("record_id", "event_timestamp_enrich"),
+    "provisioning_cdr": ("request_id", None),
+    "account_adjustments": ("cdrid", "timestamp_v"),
+}
+
+
+def subject_access_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything stored about subscribers who have left, in one table that is read by number.
+
+    The export is sorted by subscriber, oldest record first, so one person's records lie
+    together and a request for one number skips the other files.
+    """
+    store = DayStore.create(spark, "access")
+    left = read_table(spark, folder, "provisioning_cdr").where("action = 'UNSUBSCRIBE'").select(F.col("msisdn").alias("number"))
+    subjects = {
+        name: Subject(
+            tuple(SUBSCRIBER_COLUMNS[name]), F.expr(reference),
+            written_time(F.col("transaction_date_time")) if time is None else F.col(time).cast("timestamp_ntz"),
+        )
+        for name, (reference, time) in RECORD_SUBJECTS.items()
+    }
+    records = access_records({name: read_table(spark, folder, name) for name in subjects}, subjects, left)
+    materialize(store, "subject_access", records, Layout(lookup_by=("msisdn", "event_ts", "record_ref")))
+    return spark.table(store.name("subject_access"))
+
+
+# Without the column ``record``, whose formatting is free.
+SUBJECT_ACCESS_SQL = """
+WITH q AS (SELECT DISTINCT msisdn FROM provisioning_cdr WHERE action = 'UNSUBSCRIBE' AND msisdn IS NOT NULL),
+r AS (SELECT 'charging_cdr' AS dataset, CAST(msisdn_key AS VARCHAR) AS a, NULL AS b, file_name || ':' || file_offset AS record_ref,
+             original_timestamp_enrich AS event_ts, tbl_dt FROM charging_cdr
+      UNION ALL SELECT 'switch_cdr', CAST(msisdn_key AS VARCHAR), NULL, record_id, event_timestamp_enrich, tbl_dt FROM switch_cdr
+      UNION ALL SELECT 'provisioning_cdr', msisdn, NULL, request_id,
+        CASE WHEN regexp_full_match(transaction_date_time, '\\d{4}-\\d\\d-\\d\\d( \\d\\d:\\d\\d:\\d\\d|T\\d\\d:\\d\\d:\\d\\d[.]\\d{3})')
+             THEN TRY_CAST(transaction_date_time AS TIMESTAMP) END, tbl_dt FROM provisioning_cdr
+      UNION ALL SELECT 'account_adjustments', subscribernumber, accountnumber, cdrid, timestamp_v, tbl_dt FROM account_adjustments)
+SELECT q.msisdn, r.dataset, r.record_ref, r.event_ts, r.tbl_dt FROM r JOIN q ON q.msisdn = r.a OR q.msisdn = r.b
+"""
+
+
+def scripted_loads(spark: SparkSession, folder: str, start: int = 20251130, stored_until: int = 20251210) -> DataFrame:
+    """Run the same SQL load script twice for two datasets, one of which has no target at first."""
+    store, sources = _store(spark, folder, "scripted", ("switch_cdr", "provisioning_cdr"))
+    held = spark.table(sources["switch_cdr"]).where(F.col("tbl_dt") <= stored_until)
+    held.write.format("parquet").partitionBy("tbl_dt").saveAsTable(store.name("switch_cdr_target"))
+    rows = []
+    for run in (1, 2):
+        for name, source in sources.items():
+            done = run_load_script(spark, source, store.name(f"{name}_target"), start)
+            rows.append((run, name, *done))
+    return spark.createDataFrame(rows, "run int, dataset string, last_day int, created boolean, n_appended bigint, n_rows bigint")
+
+
+SCRIPTED_LOADS_SQL = """
+WITH s AS (SELECT 'switch_cdr' AS dataset, tbl_dt, 20251210 AS held FROM switch_cdr
+           UNION ALL SELECT 'provisioning_cdr', tbl_dt, 0 FROM provisioning_cdr WHERE tbl_dt > 20251130),
+t AS (SELECT dataset, MAX(tbl_dt) FILTER (WHERE tbl_dt <= held) AS first_last, MAX(tbl_dt) AS last_day,
+             COUNT(*) FILTER (WHERE tbl_dt > COALESCE(held, 0)) AS fresh, COUNT(*) AS n_rows FROM s GROUP BY dataset)
+SELECT CAST(run AS INTEGER) AS run, dataset, CAST(CASE run WHEN 1 THEN COALESCE(first_last, 20251130) ELSE last_day END AS INTEGER) AS last_day,
+       run = 1 AND dataset = 'provisioning_cdr' AS created, CASE run WHEN 1 THEN fresh ELSE 0 END AS n_appended, n_rows
+FROM t, (VALUES (1), (2)) r(run)
+"""

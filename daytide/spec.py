@@ -128,11 +128,16 @@ def spec_check(specs: DataFrame) -> DataFrame:
 
 @dataclasses.dataclass(frozen=True)
 class Layout:
-    """Physical layout of a stored copy."""
+    """Physical layout of a stored copy.
+
+    ``lookup_by`` is for copies read by key: rows are sorted by these columns across all
+    files, and Bloom filters on the first one tell which files lack a value.
+    """
 
     partition_by: tuple[str, ...] = ()
     local_sort: tuple[str, ...] = ()
     distribute_by: tuple[str, ...] = ()
+    lookup_by: tuple[str, ...] = ()
 
 
 def manifest_flags(manifest: DataFrame) -> DataFrame:

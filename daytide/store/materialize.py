@@ -8,7 +8,9 @@ Layout options map to Spark as follows:
 * ``distribute_by`` -> a ``REBALANCE`` on those columns: rows with equal
   keys are co-located, but adaptive execution splits a partition that one hot
   key makes too large, so a key holding a third of the rows still spreads
-  over many tasks and files.
+  over many tasks and files;
+* ``lookup_by``    -> ranges of rows in the order of those columns, one a file, and a
+  Bloom filter on the first.  A frequent value is spread by the columns after it.
 """
 
 from __future__ import annotations
@@ -22,13 +24,18 @@ from pyspark.sql import functions as F
 from daytide.spec import Layout
 from daytide.store.daystore import MATERIALIZED, DayStore
 
+#: Bytes of a row group in copies read by key: small ones are skipped more precisely.
+LOOKUP_GROUP = 16 << 20
+
 
 def apply_layout(df: DataFrame, layout: Layout) -> DataFrame:
     """Distribute and sort ``df`` as the layout asks, ready to be written."""
     out = df
     if layout.distribute_by:
         out = out.hint("rebalance", *layout.distribute_by)
-    sort_cols = [*layout.partition_by, *layout.local_sort]
+    if layout.lookup_by:
+        out = out.repartitionByRange(*layout.lookup_by)
+    sort_cols = [*layout.partition_by, *layout.lookup_by, *layout.local_sort]
     if sort_cols:
         out = out.sortWithinPartitions(*sort_cols)
     return out
@@ -60,6 +67,8 @@ def materialize(
     writer = out.write.format("parquet").mode("overwrite")
     if layout.partition_by:
         writer = writer.partitionBy(*layout.partition_by)
+    if layout.lookup_by:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{layout.lookup_by[0]}", "true").option("parquet.block.size", LOOKUP_GROUP)
     writer.saveAsTable(store.name(name))
     n = int(obs.get.get("n") or 0)
     store.log(
