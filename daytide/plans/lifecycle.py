@@ -121,6 +121,10 @@ def load_days(
     refresh_days(store.spark, ds.source_table, days, store.key)
     src = store.spark.table(ds.source_table)
     sliced = project(slice_days(src, days, store.key), ds.columns)
+    cores = store.spark.sparkContext.defaultParallelism
+    if len(days) > 1 and sliced.rdd.getNumPartitions() < cores:
+        # So few input splits would write day after day while the other cores wait.
+        sliced = sliced.repartition(cores, store.key)
     if ds.spec.row_limit:
         sliced = limit_per_day(sliced, ds.spec.row_limit, store.key)
     counts = store.write_days(ds.name, sliced, days, SNAPSHOT, action, business_key, fingerprints)
