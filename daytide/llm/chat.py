@@ -1,4 +1,4 @@
-"""Chat formatting: conversations as one training text each, in Spark expressions only.
+"""Chat formatting: conversations as one training text each, formatted in Spark expressions only.
 
 Turns are collected as structs, sorted, and concatenated; adjacent turns of the
 same role share one block.  The template:
@@ -13,9 +13,16 @@ on assistants' texts only: the loss mask.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+_ESCAPED = re.compile(r"<_(_*)\|")
 ROLE, TEXT, ALSO, END = "<|role|>", "<|text|>", "<|also|>", "<|end|>"
 
 
@@ -80,17 +87,36 @@ def read_chats(formatted: DataFrame) -> DataFrame:
     return formatted.withColumn("turns", F.flatten(F.transform(blocks, of_block)))
 
 
+def trained_text(formatted: str, mask: list[dict]) -> str:
+    """What a model is trained on: the characters under ``mask``, with texts as they were before formatting."""
+    place, parts = 0, []
+    for step in mask:
+        place += step["skip"]
+        parts.append(_ESCAPED.sub(r"<\1|", formatted[place : place + step["take"]]))
+        place += step["take"]
+    return "".join(parts)
+
+
+def _trained_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            text = trained_text(batch.column("formatted")[i].as_py(), batch.column("mask")[i].as_py())
+            facts = [pa.array([len(text)], pa.int64()), pa.array([sha256(text.encode()).hexdigest()])]
+            own = batch.slice(i, 1).drop_columns(["formatted", "mask"])
+            yield pa.RecordBatch.from_arrays([*own.columns, *facts], [*own.schema.names, "loss_chars", "loss_sha256"])
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format ``turns`` and report on each conversation what its formatted text holds when read back.
 
     ``turns_sha256`` covers role and text of each turn, a newline after each;
-    ``loss_sha256`` and ``loss_chars`` cover the texts a model is trained on.
+    ``loss_sha256`` and ``loss_chars`` cover the text under the loss mask.
     """
-    read = read_chats(format_chats(turns))
     every = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    trained = F.array_join(F.transform(F.filter("turns", lambda t: t["role"] == "assistant"), lambda t: t["text"]), "")
-    return read.select(
+    read = read_chats(format_chats(turns)).select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(every, 256).alias("turns_sha256"),
-        F.length(trained).cast("long").alias("loss_chars"), F.sha2(trained, 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
+        F.length("formatted").cast("long").alias("formatted_chars"), "formatted", "mask",
     )
+    added = [T.StructField("loss_chars", T.LongType()), T.StructField("loss_sha256", T.StringType())]
+    found = read.mapInArrow(_trained_digests, T.StructType([*read.schema.fields[:4], *added]))
+    return found.select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")

@@ -25,11 +25,15 @@ from pyspark.sql import functions as F
 from daytide.session import cut_lineage
 
 END_OF_TEXT = 1
+#: Strings that stand for one token; rank files don't list them.
+SPECIAL = {"<|endoftext|>": 50256}
 CACHE_PARTS = 800_000
 #: Contractions, words, numbers and other signs with one space before, then white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _INSIDE_SPACE = re.compile(r"\s (?:\s|\Z)")
 
+_SPECIAL = re.compile("(" + "|".join(map(re.escape, SPECIAL)) + ")")
+
 
 class Encoder:
     """Byte-pair ids of whole texts, as unsigned 32-bit little-endian bytes.
@@ -69,6 +73,13 @@ class Encoder:
             cache[part] = self._ids(" " + part)
 
     def encode(self, text: str) -> bytes:
+        """The ids of a text; special strings in it become their tokens."""
+        if not _SPECIAL.search(text):
+            return self._encode(text)
+        parts = _SPECIAL.split(text)
+        return b"".join([np.array([SPECIAL[part]], "<u4").tobytes() if i % 2 else self._encode(part) for i, part in enumerate(parts)])
+
+    def _encode(self, text: str) -> bytes:
         if not text:
             return b""
         if _INSIDE_SPACE.search(text):

@@ -17,6 +17,7 @@ collections are read once, in sequence, from Spark's sorted shuffle files.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daytide.llm.text import _power_tables, chunks, mix, seeds
+from daytide.llm.text import Words, _power_tables, chunks, mix, seeds, words
 from daytide.session import cut_lineage
 
 ANCHOR = 64
@@ -189,7 +190,7 @@ def _hash_starts(length: int):
     return run
 
 
-def _cut_out(text: bytes, spans: list[tuple[int, int]], whole_characters: bool) -> tuple[int, int, bytes]:
+def _cut_out(text: bytes, spans: list[tuple[int, int]]) -> tuple[int, int, bytes]:
     """Bytes removed, runs removed, and what is kept of ``text``."""
     kept, end, removed, count = [], 0, 0, 0
     for low, high in sorted(spans):
@@ -200,54 +201,28 @@ def _cut_out(text: bytes, spans: list[tuple[int, int]], whole_characters: bool)
             removed += high - end
         end = max(end, high)
     kept.append(text[end:])
-    if whole_characters:
-        kept = [part.decode("utf-8", "ignore").encode() for part in kept]
     return removed, count, b"".join(kept)
 
 
-def _whole_words(text: bytes, low: int, high: int) -> int:
-    """Words of ``text`` that lie whole between two places."""
-    split = sum(0 < at < len(text) and not text[at - 1 : at].isspace() and not text[at : at + 1].isspace() for at in (low, high))
-    return len(text[low:high].split()) - split
-
-
-def _long_spans(text: bytes, spans: list[tuple[int, int]], length: int, words: int) -> list[tuple[int, int]]:
-    """The joined spans that have ``length`` bytes or ``words`` whole words."""
-    joined: list[tuple[int, int]] = []
-    for low, high in sorted(spans):
-        if joined and low <= joined[-1][1]:
-            joined[-1] = (joined[-1][0], max(joined[-1][1], high))
-        else:
-            joined.append((low, high))
-    return [(low, high) for low, high in joined if high - low >= length or _whole_words(text, low, high) >= words]
-
-
-def _cut_batches(whole_characters: bool, length: int, words: int | None):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                rows = batch.slice(first, 500)
-                texts = [x or b"" for x in pc.struct_field(rows.column("row"), "text").cast(pa.binary()).to_pylist()]
-                out = []
-                for text, copied, spans in zip(texts, rows.column("copied").to_pylist(), rows.column("spans").to_pylist(), strict=True):
-                    found = [(0, len(text))] if copied else [(s["low"], s["high"]) for s in spans or ()]
-                    if words and found:
-                        found = _long_spans(text, found, length, words)
-                    out.append((len(text), *(_cut_out(text, found, whole_characters) if found else (0, 0, text))))
-                size, removed, count, kept = zip(*out, strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("row"), pa.array(size), pa.array(removed), pa.array(count), pa.array(kept, pa.binary())],
-                    ["row", "n_bytes", "n_removed", "n_spans", "kept"],
-                )
-
-    return run
+def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, batch.num_rows, 500):
+            rows = batch.slice(first, 500)
+            texts = [x or b"" for x in pc.struct_field(rows.column("row"), "text").cast(pa.binary()).to_pylist()]
+            out = []
+            for text, copied, spans in zip(texts, rows.column("copied").to_pylist(), rows.column("spans").to_pylist(), strict=True):
+                found = [(0, len(text))] if copied else [(s["low"], s["high"]) for s in spans or ()]
+                out.append((len(text), *(_cut_out(text, found) if found else (0, 0, text))))
+            size, removed, count, kept = zip(*out, strict=True)
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("row"), pa.array(size), pa.array(removed), pa.array(count), pa.array(kept, pa.binary())],
+                ["row", "n_bytes", "n_removed", "n_spans", "kept"],
+            )
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(
-        F.unhex(F.md5(text)).alias("text_key"), F.xxhash64(F.col("doc_id").cast("long")).alias("row_key"), text.cast("binary").alias("text")
-    )
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    return docs.select(F.unhex(F.md5(text)).alias("text_key"), F.xxhash64(F.col("doc_id").cast("long")).alias("row_key"), text.alias("text"))
 
 
 def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -284,24 +259,82 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     )
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, whole_characters: bool = False, words: int | None = None) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """``docs`` (doc_id, text and any more) without the bytes that repeated strings cover.
 
     Adds ``n_bytes, n_removed, n_spans`` and ``kept``, the remaining UTF-8 bytes
     joined; these take the place of columns with such names.  A byte goes if some string of ``length`` bytes that covers it also
     starts elsewhere, in the same text or another; all places of a passage go, so
     texts that exist twice and have ``length`` bytes are emptied.  Null is an
-    empty text.  Rows that repeat a doc_id are documents of their own.  With
-    ``whole_characters``, bytes left of characters that a cut has split go too.
-    With ``words``, repeated passages of so many words go too, however short the words are.
+    empty text.  Rows that repeat a doc_id are documents of their own.
     """
-    # So many words have at least one byte each and blanks between.
-    shortest = max(min(length, 2 * words - 1), ANCHOR) if words else length
-    spans = cut_lineage(repeated_spans(docs, shortest)).select("text_key", "spans", F.isnull("spans").alias("copied"))
     docs = docs.withColumn("text", F.col("text").cast("string"))
+    spans = cut_lineage(repeated_spans(docs, length)).select("text_key", "spans", F.isnull("spans").alias("copied"))
     rows = docs.select(F.struct("*").alias("row"), F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("text_key"))
-    cut = rows.join(spans, "text_key", "left").select("row", "copied", "spans").mapInArrow(
-        _cut_batches(whole_characters, length, words), T.StructType([T.StructField("row", docs.schema), *_ADDED])
-    )
+    cut = rows.join(spans, "text_key", "left").select("row", "copied", "spans").mapInArrow(_cut_batches, T.StructType([T.StructField("row", docs.schema), *_ADDED]))
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name not in _ADDED.names]
     return cut.select(*kept, *_ADDED.names)
+
+
+#: Bytes that stand for a word when runs of words are compared.
+CODE = 4
+
+
+def _codes(chunk: Words) -> list[bytes]:
+    """Each row's words, by `CODE` bytes each."""
+    data = (chunk.keys >> np.uint64(32)).astype("<u4").tobytes()
+    ends = (CODE * chunk.bounds).tolist()
+    return [data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+
+
+def _code_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for chunk in words(batch.column("text")):
+            ids = batch.column("doc_id").slice(chunk.first_row, chunk.n_rows)
+            yield pa.RecordBatch.from_arrays([ids, pa.array(_codes(chunk), pa.binary())], ["doc_id", "text"])
+
+
+def _key_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with the key under which `repeated_spans` knows their words."""
+    for batch in batches:
+        for chunk in words(pc.struct_field(batch.column("row"), "text")):
+            rows = batch.column("row").slice(chunk.first_row, chunk.n_rows)
+            yield pa.RecordBatch.from_arrays([rows, pa.array([md5(code).digest() for code in _codes(chunk)], pa.binary())], ["row", "text_key"])
+
+
+def _cut_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for chunk in words(pc.struct_field(batch.column("row"), "text")):
+            rows = batch.slice(chunk.first_row, chunk.n_rows)
+            texts, counts = [], []
+            for i, (copied, spans) in enumerate(zip(rows.column("copied").to_pylist(), rows.column("spans").to_pylist(), strict=True)):
+                low, high = chunk.bounds[i : i + 2].tolist()
+                found = [(0, high - low)] if copied else [(-(-s["low"] // CODE), s["high"] // CODE) for s in spans or ()]
+                begin, end = chunk.offsets[i : i + 2].tolist()
+                places = [(int(chunk.starts[low + a]) - begin, int(chunk.stops[low + b - 1]) - begin) for a, b in found if b > a]
+                texts.append(_cut_out(chunk.data[begin:end].tobytes(), places)[2] if places else None)
+                counts.append(len(set().union(*(range(a, b) for a, b in found))))
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("row"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())], ["row", "cut", "n_cut_words"]
+            )
+
+
+def remove_repeated_words(docs: DataFrame, length: int = 51) -> DataFrame:
+    """``docs`` (doc_id, text and any more) without passages of ``length`` words or more that occur more than once.
+
+    Case and the white space between words don't matter.  Each word is written as a
+    few bytes of its hash, and the strings of ``length`` such words are searched as
+    :func:`remove_repeats` does, so neighbouring repeats of fewer words stay.  All
+    places of a passage go.  Adds ``n_cut_words``, in place of a column with that name.
+    Null texts stay null, and rows that repeat a doc_id are documents of their own.
+    """
+    docs = docs.withColumn("text", F.col("text").cast("string"))
+    coded = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_code_batches, "doc_id long, text binary")
+    spans = cut_lineage(repeated_spans(coded, CODE * length)).select("text_key", "spans", F.isnull("spans").alias("copied"))
+    row = T.StructField("row", docs.schema)
+    keyed = docs.select(F.struct("*").alias("row")).mapInArrow(_key_batches, T.StructType([row, T.StructField("text_key", T.BinaryType())]))
+    cut = keyed.join(spans, "text_key", "left").select("row", "copied", "spans").mapInArrow(
+        _cut_words, T.StructType([row, T.StructField("cut", T.StringType()), T.StructField("n_cut_words", T.LongType())])
+    )
+    kept = [F.coalesce("cut", "row.text").alias("text") if n == "text" else F.col("row")[n].alias(n) for n in docs.columns if n != "n_cut_words"]
+    return cut.select(*kept, "n_cut_words")

@@ -2,7 +2,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from daytide.llm.chat import chat_digests, format_chats, read_chats
+from daytide.llm.chat import chat_digests, format_chats, read_chats, trained_text
 
 #: Made-up turns with control strings, repeated roles, ties and nulls.
 TURNS = [
@@ -24,13 +24,12 @@ def test_turns_are_read_back(spark):
     read = {r.conv_id: r for r in read_chats(format_chats(turns)).collect()}
     for conv, expected in _expected().items():
         assert [tuple(t) for t in read[conv].turns] == expected
-        place, trained = 0, []
-        for skip, take in read[conv].mask:
-            place += skip + take
-            trained.append(read[conv].formatted[place - take : place])
-        own = [t for r, t in expected if r == "assistant"]
-        assert "".join(trained).replace("<_", "<").count("|") == "".join(own).replace("<_", "<").count("|")
-        assert place + len("<|end|>") == len(read[conv].formatted)
+        mask = [step.asDict() for step in read[conv].mask]
+        own = "".join(t for r, t in expected if r == "assistant")
+        assert trained_text(read[conv].formatted, mask) == own
+        shifted = [mask[0] | {"skip": mask[0]["skip"] + 1}, *mask[1:]]
+        assert not own or trained_text(read[conv].formatted, shifted) != own
+        assert sum(m["skip"] + m["take"] for m in mask) + len("<|end|>") == len(read[conv].formatted)
     assert read[1].formatted.count("<|role|>") == 3
 
 

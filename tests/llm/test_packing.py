@@ -11,13 +11,12 @@ from tests.llm.conftest import ODD_TEXTS
 @pytest.fixture(scope="module")
 def reference():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 def test_ids_equal_the_tokenizer_library(reference, prose):
     encoder = Encoder(read_ranks())
-    odd = ["a   b", "a \n b", "a\n  b", " lead", "trail ", "trail  ", "it's 's", "a   b", "<|endoftext|> x", "\n\n a", "日本 語", "\x1c  x"]
+    odd = ["a   b", "a \n b", "a\n  b", " lead", "trail ", "trail  ", "it's 's", "a   b", "<|endoftext|> x", "a <|endoftext|><|endoftext|>  b c", "\n\n a", "日本 語", "\x1c  x"]
     for text in [*ODD_TEXTS, *odd, prose(500, 3)]:
         assert np.frombuffer(encoder.encode(text or ""), "<u4").tolist() == reference(text), repr(text)[:50]
 

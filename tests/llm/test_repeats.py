@@ -51,3 +51,14 @@ def test_the_pipeline_cuts_shared_passages_of_over_50_words(spark, prose, word):
     kept = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
     assert passage not in kept[0] and passage not in kept[1] and kept[0].startswith(prose(80, 0))
     assert all(kept[i] == texts[i] for i in (2, 3))
+
+
+def test_neighbouring_short_repeats_stay(spark, prose):
+    first, second, long = (" ".join(f"{sign}{i}" for i in range(n)) for sign, n in (("a", 30), ("b", 30), ("c", 51)))
+    texts = [f"{prose(60, 1)} {first} {second} {prose(60, 2)}", f"{prose(50, 3)} {first} x", f"y {second} {prose(50, 4)}",
+             f"{prose(9, 5)} {long} é", f"{long.upper()}\n\n{prose(9, 6)}", None, "", long.replace(" ", "  ") + " " + long]
+    docs = spark.createDataFrame([(i % 7, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, n_cut_words string")
+    rows = repeats.remove_repeated_words(docs).collect()
+    found = sorted((r.n_cut_words, r.text or "") for r in rows)
+    assert found == sorted([*((0, t or "") for t in (*texts[:3], None, "")), (51, f"{prose(9, 5)}  é"), (51, f"\n\n{prose(9, 6)}"), (102, " ")])
+    assert repeats.remove_repeated_words(docs.limit(0)).count() == 0
