@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from daytide.llm.decontaminate import find_leaks
 from daytide.llm.minhash import near_duplicates
 from daytide.llm.packing import pack, read_ranks
-from daytide.llm.repeats import remove_repeats
+from daytide.llm.repeats import remove_repeated_words
 from daytide.llm.toxicity import score_toxicity
 from daytide.session import new_run_dir, read_table
 
@@ -33,11 +33,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Passages of over 50 words, or of 400 bytes, that occur more than once go from the texts; texts that this empties go whole."""
-    cut = remove_repeats(docs, whole_characters=True, words=51)
-    text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
-    stays = cut.filter((F.col("n_removed") == 0) | F.col("kept").cast("string").rlike(r"\S"))
-    return stays.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Passages of over 50 words that occur more than once go from the texts; texts that this empties go whole."""
+    cut = remove_repeated_words(docs, length=51)
+    stays = cut.filter((F.col("n_cut_words") == 0) | F.col("text").rlike(r"\S"))
+    n_chars = F.when(F.col("n_cut_words") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    return stays.withColumn("n_chars", n_chars).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
