@@ -120,7 +120,8 @@ def test_a_stopped_backfill_goes_on(spark, monkeypatch):
         outcomes = {(r.block_no, r.dataset): r.outcome for r in backfill.resumable_backfill(store, run, sources, blocks).collect()}
         assert outcomes == {(1, "calls"): "appended", (1, "lost"): "failed", (2, "calls"): "appended", (3, None): "skipped"}
         assert store.read("calls", CUMULATIVE).count() == total
-    assert store.run_log().where("action = 'failed'").first().detail == "one-1: lost has no source"
+    causes = {r.detail for r in store.run_log().where("action = 'failed'").collect()}
+    assert causes == {"one-1: lost has no source", "two-1: lost has no source"}
 
 
 def test_small_files_are_merged_once(spark):
