@@ -60,9 +60,8 @@ def export_by_day(
         .partitionBy(EXPORT_PARTITION)
         .save(out_path)
     )
-    # Counting what was written reads no column.
-    written = spark.read.schema(out.schema).parquet(out_path).where(F.col(EXPORT_PARTITION).isin([day_key(d) for d in days]))
-    counts = {r[0]: r[1] for r in written.groupBy(EXPORT_PARTITION).count().collect()}
+    # Counted in the source, reading its time only: a replaced day without new rows still has its old files here.
+    counts = {r[0]: r[1] for r in window.groupBy(date_to_key(F.to_date(F.col(ts)))).count().collect()}
     nothing = spark.createDataFrame([], out.drop(EXPORT_PARTITION).schema)
     for d in days:
         if not counts.get(day_key(d)):
