@@ -5,7 +5,8 @@ from daytide.llm import neighbours
 
 
 def test_recall_and_scores_against_all_vectors(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "BUCKET", 200)
+    monkeypatch.setattr(neighbours, "BUCKET", 100)
+    monkeypatch.setattr(neighbours, "BLOCK", 400)
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(3000, 16)).astype("float32") * rng.uniform(0.5, 1.5, size=(3000, 1)).astype("float32")
     vectors[100:900] = vectors[100]
