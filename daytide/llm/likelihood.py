@@ -82,12 +82,13 @@ def _choices(model: Model, leaf: np.ndarray, histories: list[np.ndarray]) -> Ite
         digit = (leaf >> np.uint64(rest - DIGIT)) & np.uint64((1 << DIGIT) - 1)
         salt = (node + np.uint64(1 << (DIGIT * level))) * _NODE
         rows = [(((h + salt) * _ROW) >> np.uint64(48)).astype(np.uint16) for h in histories]
-        scores = classes[node.astype(np.int64)]
+        scores = classes.take(node.astype(np.int64), axis=0)
         for r in rows:
-            scores += model.weights[r]
-        scores -= scores.max(axis=1, keepdims=True)
+            scores += model.weights.take(r, axis=0)
+        # Exponentials of these, and sums of 16, are finite and not zero.
+        np.clip(scores, -80, 80, out=scores)
         np.exp(scores, out=scores)
-        scores /= scores.sum(axis=1, keepdims=True)
+        scores /= scores @ np.ones((1 << DIGIT, 1), np.float32)
         yield digit.astype(np.int64), scores, rows
 
 
@@ -114,10 +115,13 @@ def _learn(shared):
                             order = np.argsort(f, kind="stable")
                             rows = f[order]
                             first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-                            step, rows = np.add.reduceat(slope[order], first, axis=0), rows[first]
-                            squares = total[rows] + step**2
+                            step, rows = np.add.reduceat(slope.take(order, axis=0), first, axis=0), rows[first]
+                            squares = total.take(rows, axis=0)
+                            squares += step * step
                             total[rows] = squares
-                            model.weights[rows] -= RATE * step / np.sqrt(squares)
+                            step *= RATE
+                            step /= np.sqrt(squares, out=squares)
+                            model.weights[rows] = model.weights.take(rows, axis=0) - step
                 seen += len(keys)
         if seen:
             yield _learned(seen, model.weights)
