@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytide.functions.dates import business_day_column, date_to_key, date_to_month_key, day_range, parse_day_column
-from daytide.operators import inventory, quality, runs, usage
+from daytide.operators import attribution, inventory, quality, runs, usage
+from daytide.plans.access import written_time
 from daytide.plans.lifecycle import retention_plan
 from daytide.operators.slicing import (
     limit_per_day,
@@ -527,6 +528,26 @@ FROM u GROUP BY call_day, msisdn_key
 """
 
 
+def product_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Mobile data and its charges per day and the product each subscriber had bought last."""
+    requests = read_table(spark, folder, "provisioning_cdr").withColumn("at", written_time(F.col("transaction_date_time")))
+    return attribution.product_usage(read_table(spark, folder, "charging_cdr"), requests)
+
+
+PRODUCT_USAGE_SQL = """
+WITH p AS (
+  SELECT msisdn_key, TRY_CAST(transaction_date_time AS TIMESTAMP) AS at, MAX(product_id) AS product_id FROM provisioning_cdr
+  WHERE lower(trim(status)) = 'success' AND action IS DISTINCT FROM 'UNSUBSCRIBE' AND product_type IN ('DATA', 'BUNDLE')
+    AND regexp_full_match(transaction_date_time, '\\d{4}-\\d\\d-\\d\\d( \\d\\d:\\d\\d:\\d\\d|T\\d\\d:\\d\\d:\\d\\d[.]\\d{3})')
+  GROUP BY ALL),
+u AS (SELECT DISTINCT ON (file_name, file_offset) * FROM charging_cdr WHERE servicetypeenrich = 'GPRS')
+SELECT u.tbl_dt, p.product_id, COUNT(*) AS n_records, COUNT(DISTINCT u.msisdn_key) AS n_subscribers,
+       CAST(SUM(serviceduration) AS BIGINT) AS data_bytes, CAST(SUM(totalcharge_money) AS DECIMAL(28, 4)) AS total_charge
+FROM u ASOF LEFT JOIN p ON p.msisdn_key = u.msisdn_key AND p.at <= u.original_timestamp_enrich
+GROUP BY u.tbl_dt, p.product_id
+"""
+
+
 def charging_subscribers_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct subscribers per load day (HyperLogLog++, ~1% error)."""
     return usage.approx_daily_subscribers(read_table(spark, folder, "charging_cdr"))

@@ -38,6 +38,7 @@ PAIRS = [
     (r.charging_service_type_variants, r.CHARGING_SERVICE_TYPE_VARIANTS_SQL),
     (r.active_base_movement, r.ACTIVE_BASE_MOVEMENT_SQL),
     (r.call_charge_reconciliation, r.CALL_CHARGE_RECONCILIATION_SQL),
+    (r.product_usage, r.PRODUCT_USAGE_SQL),
     (r.business_date_load_days, r.BUSINESS_DATE_LOAD_DAYS_SQL),
     (r.charging_party_number_formats, r.CHARGING_PARTY_NUMBER_FORMATS_SQL),
 ]
