@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -21,6 +22,22 @@ def test_ids_equal_the_tokenizer_library(reference, prose):
         assert np.frombuffer(encoder.encode(text or ""), "<u4").tolist() == reference(text), repr(text)[:50]
 
 
+def test_each_different_part_is_encoded_once(reference, prose):
+    encoder, sent = Encoder(read_ranks()), []
+    simple = encoder._simple
+
+    class Counted:
+        def encode_ordinary(self, text):
+            sent.append(len(text))
+            return simple.encode_ordinary(text)
+
+    encoder._simple = Counted()
+    texts = [prose(60, 1), None, "a  b\n\nc d\n e", "", "x \t y", "one\rtwo three\r four"] * 50
+    ids = encoder.encode_all(pa.array(texts, pa.string()))
+    assert [np.frombuffer(x, "<u4").tolist() for x in ids] == [reference(text) for text in texts]
+    assert sum(sent) < 2 * sum(len(text or "") for text in texts[:6])
+
+
 def test_sequences_hold_every_document_in_order(spark, reference, odd_docs, prose):
     more = spark.createDataFrame([(100 + i, prose(40 * i, i), "x") for i in range(12)], odd_docs.schema)
     docs = odd_docs.union(more).repartition(5)
