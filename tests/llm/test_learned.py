@@ -3,8 +3,10 @@
 import collections
 import math
 import re
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from daytide.llm import language, likelihood, pages, toxicity
@@ -62,6 +64,40 @@ def test_forward_backward_sums_over_all_paths():
     assert np.allclose(language.word_chances(scores, np.array([0, 4]), moves), expected / total)
 
 
+@pytest.mark.parametrize("stay", [0.5, 6.0])
+def test_messages_reach_across_long_texts(stay):
+    rng = np.random.default_rng(5)
+    scores, moves = rng.normal(size=(1500, 3)), stay * np.eye(3)
+    scores[100:900] = 0  # words that tell nothing
+    bounds = np.array([0, 1000, 1000, 1001, 1500])
+    expected = []
+    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+        local, step = np.exp(scores[a:b]), np.exp(moves)
+        ahead, back = [np.ones(3)], [np.ones(3)]
+        for i in range(b - a - 1):
+            ahead.append((ahead[-1] * local[i]) @ step)
+            back.append(step @ (back[-1] * local[-1 - i]))
+            ahead[-1], back[-1] = ahead[-1] / ahead[-1].sum(), back[-1] / back[-1].sum()
+        if b > a:
+            both = np.array(ahead) * local * np.array(back[::-1])
+            expected.append(both / both.sum(axis=1, keepdims=True))
+    assert np.allclose(language.word_chances(scores, bounds, moves), np.concatenate(expected), rtol=1e-8, atol=0)
+
+
+def test_a_long_text_takes_no_step_for_each_word():
+    scores = 3 * np.random.default_rng(6).normal(size=(40_000, 3))
+
+    def seconds(bounds):
+        times = []
+        for _ in range(3):
+            start = time.process_time()
+            language.word_chances(scores, bounds, np.eye(3))
+            times.append(time.process_time() - start)
+        return min(times)
+
+    assert seconds(np.array([0, 40_000])) < 10 * seconds(np.arange(0, 40_001, 50))
+
+
 def test_toxic_texts_are_found(spark, prose, odd_docs):
     insults = ["blorfed", "blorfing", "blorfs"]  # made up for the test
     rows = []
