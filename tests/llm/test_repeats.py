@@ -3,7 +3,7 @@ import hashlib
 import pytest
 
 import corpus_pipeline
-from daytide.llm import repeats
+from daytide.llm import queries, repeats
 
 
 def _expected(texts, length):
@@ -42,6 +42,17 @@ def test_no_rows(spark, odd_docs):
     assert repeats.remove_repeats(odd_docs.limit(0)).count() == 0
 
 
+def test_the_query_returns_the_text_that_stays(spark, prose, tmp_path):
+    passage = prose(90, 1)[:400]
+    # The last two texts share all but the first byte.
+    texts = [f"Début {passage} end", f"<{passage}>", prose(70, 2), None, "é" + "ab" * 200, "ĩ" + "ab" * 200]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in queries.repeated_passages(spark, str(tmp_path)).collect()}
+    assert [found[i].text for i in range(6)] == ["Début  end", "<>", texts[2], "", "\ufffd", "\ufffd"]
+    kept = [*(found[i].text.encode() for i in range(4)), b"\xc3", b"\xc4"]
+    assert [found[i].kept_sha256 for i in range(6)] == [hashlib.sha256(k).hexdigest() for k in kept]
+
+
 @pytest.mark.parametrize("word", ["{}", "w{}"])
 def test_the_pipeline_cuts_shared_passages_of_over_50_words(spark, prose, word):
     signs = [chr(c) for c in range(33, 127) if not chr(c).isupper()]
